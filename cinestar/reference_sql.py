@@ -1,0 +1,114 @@
+"""DuckDB statements that state what the jobs return, used to test them.
+
+Each constant is one standalone statement over the raw tables registered as
+views under their own names (``movies``, ``ratings``, ``report_cursor``,
+``report_requests``). Parameters match the defaults in ``cinestar.jobs``.
+Exact rounded means use integer arithmetic: ``floor((200 * sum + n) / (2 * n))``
+hundredths is the mean rounded half away from zero for positive ratings.
+"""
+
+from __future__ import annotations
+
+WINDOW_START = "2015-01-01"
+WINDOW_END = "2016-01-01"
+NOW = "2024-01-15 00:00:00"
+
+CLEAN_MOVIES = """
+select movie_id, trim(title, ' ') as title, genres
+from movies where movie_id is not null and title is not null
+"""
+
+CLEAN_RATINGS = """
+select user_id, movie_id, rating, make_timestamp(rating_timestamp * 1000000) as rating_time
+from ratings
+where rating is not null and rating between 0.5 and 5.0 and rating_timestamp is not null
+"""
+
+
+def _mean(total: str, n: str) -> str:
+    return f"cast(((cast({total} * 200 as bigint) + {n}) // (2 * {n})) / 100.0 as decimal(3,2))"
+
+
+def _with(*ctes: tuple[str, str]) -> str:
+    return "with " + ",\n".join(f"{name} as ({body})" for name, body in ctes)
+
+
+_BASE = (("cm", CLEAN_MOVIES), ("cr", CLEAN_RATINGS))
+
+WINDOW_RATINGS = f"""
+select * from cr where rating_time >= timestamp '{WINDOW_START}' and rating_time < timestamp '{WINDOW_END}'
+"""
+
+MOVIE_STATS = f"""
+select cast(w.movie_id as bigint) as movie_id, cm.title, count(*) as num_ratings,
+       cast(sum(w.rating) as decimal(12,1)) as rating_sum, {_mean("sum(w.rating)", "count(*)")} as avg_rating
+from wr w join cm on cm.movie_id = w.movie_id
+group by w.movie_id, cm.title
+"""
+
+GENRE_TOKENS = """
+select movie_id, unnest(string_split(genres, '|')) as genre
+from cm where genres is not null and genres <> ''
+"""
+
+GENRE_COUNTS = """
+select t.genre, cast(count(*) as bigint) as total_ratings
+from wr w join tok t on t.movie_id = w.movie_id
+group by t.genre
+"""
+
+_WINDOWED = _BASE + (("wr", WINDOW_RATINGS),)
+
+CLEAN_MOVIES_SQL = CLEAN_MOVIES
+CLEAN_RATINGS_SQL = CLEAN_RATINGS
+
+MOVIE_RATING_STATS_SQL = _with(*_WINDOWED, ("ms", MOVIE_STATS)) + "\nselect * from ms where num_ratings >= 5"
+
+GENRE_RATING_COUNTS_SQL = _with(*_WINDOWED, ("tok", GENRE_TOKENS), ("gc", GENRE_COUNTS)) + "\nselect * from gc"
+
+
+def _movie_rank(desc: bool) -> str:
+    order = "avg_rating desc" if desc else "avg_rating asc"
+    return (
+        _with(*_WINDOWED, ("ms", MOVIE_STATS))
+        + f"""
+select cast(rank as integer) as rank, title, num_ratings, avg_rating from (
+  select row_number() over (order by {order}, movie_id) as rank, * from ms where num_ratings >= 5
+) where rank <= 10"""
+    )
+
+
+def _genre_rank(desc: bool) -> str:
+    order = "total_ratings desc" if desc else "total_ratings asc"
+    return (
+        _with(*_WINDOWED, ("tok", GENRE_TOKENS), ("gc", GENRE_COUNTS))
+        + f"""
+select cast(rank as integer) as rank, genre, total_ratings from (
+  select row_number() over (order by {order}, genre) as rank, * from gc
+) where rank <= 5"""
+    )
+
+
+TOP_10_MOVIES_BY_AVG_RATING_SQL = _movie_rank(True)
+LEAST_10_MOVIES_BY_AVG_RATING_SQL = _movie_rank(False)
+TOP_5_GENRES_BY_RATINGS_SQL = _genre_rank(True)
+LEAST_5_GENRES_BY_RATINGS_SQL = _genre_rank(False)
+
+TOP_MOVIES_PER_GENRE_SQL = (
+    _with(*_WINDOWED, ("ms", MOVIE_STATS), ("tok", "select distinct movie_id, genre from (" + GENRE_TOKENS + ")"))
+    + """
+select genre, cast(rank as integer) as rank, movie_id, title, num_ratings, avg_rating from (
+  select row_number() over (partition by t.genre order by ms.avg_rating desc, ms.movie_id) as rank,
+         t.genre, ms.movie_id, ms.title, ms.num_ratings, ms.avg_rating
+  from ms join tok t on t.movie_id = ms.movie_id where ms.num_ratings >= 5
+) where rank <= 10"""
+)
+
+
+def statements() -> dict[str, str]:
+    """Query name to DuckDB statement, for every query whose result SQL can state exactly."""
+    return {
+        name[: -len("_SQL")].lower(): value
+        for name, value in globals().items()
+        if name.endswith("_SQL") and isinstance(value, str)
+    }
