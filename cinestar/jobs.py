@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestar import session
-from cinestar.operators import clean, quality, reports
+from cinestar.operators import clean, model, monthly, profiles, quality, reports
+from cinestar.functions.ratings import to_date
+from cinestar.plans import report_runs, schedule, warehouse
 from cinestar.sources import tables
 
 # Default report window (a full year) and reporting clock for the month-walking
@@ -116,3 +118,336 @@ def top_movies_per_genre(
     """Per genre, the ``k`` best-rated movies with ``min_count`` ratings in ``[start, end)``."""
     i = Inputs(spark, root)
     return reports.top_movies_per_genre(i.ratings(start, end), i.movies(), k, min_count)
+
+
+# ---------------------------------------------------------------- star model
+
+def _fact_layout(i: Inputs) -> DataFrame:
+    """Build the fact from the clean ratings, store it by month, and read it back (with ``rating_month``)."""
+    from cinestar.sinks.tables import write_month_layout
+
+    out = session.run_dir(i.spark, "fact") + "/fact_ratings"
+    fact = model.fact_ratings(i.ratings())
+    write_month_layout(fact, out, tie_cols=["rating_id"])
+    stored = i.spark.read.parquet(out)
+    quality.require_key(stored.select("rating_id"), ["rating_id"], "fact_ratings")
+    return stored
+
+
+def dim_movie(spark: SparkSession, root: str) -> DataFrame:
+    """Movie dimension: every clean movie, rated or not; fails on a shared movie id."""
+    i = Inputs(spark, root)
+    dim = model.dim_movie(i.movies())
+    quality.require_key(dim, ["movie_id"], "dim_movie")
+    return dim
+
+
+def dim_user(spark: SparkSession, root: str) -> DataFrame:
+    """User dimension: every user with a clean rating; fails on a NULL user id."""
+    dim = model.dim_user(Inputs(spark, root).ratings())
+    quality.require_empty(quality.null_violations(dim, "user_id"), "primary key dim_user(user_id)")
+    return dim
+
+
+def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """Date dimension over the observed rating dates; checks date_id as key and date as unique."""
+    dim = model.dim_date(Inputs(spark, root).ratings())
+    quality.require_key(dim, ["date_id"], "dim_date")
+    quality.require_unique(dim, "date", "dim_date")
+    return dim
+
+
+def fact_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Rating fact with dense ids 1..N, stored partitioned by rating month."""
+    return _fact_layout(Inputs(spark, root)).select("rating_id", "user_id", "movie_id", "rating", "rating_time")
+
+
+def reporting_master(spark: SparkSession, root: str) -> DataFrame:
+    """Flat reporting table: fact ratings of known movies with title, genres and release year."""
+    from cinestar.sinks.tables import write_month_layout
+
+    i = Inputs(spark, root)
+    master = model.reporting_master(_fact_layout(i), i.movies())
+    out = session.run_dir(spark, "reporting_master") + "/reporting_master"
+    write_month_layout(master, out, tie_cols=["rating_id"])
+    return spark.read.parquet(out).drop("rating_month").select(
+        "rating_id", "user_id", "rating", "rating_time", "movie_id", "title", "genres", "release_year"
+    )
+
+
+def movie_genre_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """One row per genre token of each clean movie, with its 1-based position."""
+    return model.movie_genre_tokens(Inputs(spark, root).movies())
+
+
+def movie_release_years(spark: SparkSession, root: str) -> DataFrame:
+    """Release year of each clean movie from a trailing '(YYYY)' in its title."""
+    return model.movie_release_years(Inputs(spark, root).movies())
+
+
+def primary_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Key values that would fail the build: clean movies on movie_id, the user dimension on user_id."""
+    i = Inputs(spark, root)
+    movies = clean.clean_movies(i.staged_movies())
+    users = model.dim_user(i.ratings())
+    parts = []
+    for name, df, key in (("clean_movies", movies, "movie_id"), ("dim_user", users, "user_id")):
+        parts.append(
+            quality.key_violations(df, [key]).select(
+                F.lit(name).alias("table_name"), F.col(key).cast("string").alias("key_value"), "occurrences"
+            )
+        )
+    return parts[0].unionByName(parts[1])
+
+
+def unique_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Dates held by more than one row of the date dimension (empty for a correct build)."""
+    return quality.unique_violations(model.dim_date(Inputs(spark, root).ratings()), "date").select("date", "occurrences")
+
+
+def dimension_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the movie, user and date dimensions."""
+    i = Inputs(spark, root)
+    ratings = i.ratings()
+    return profiles.dimension_row_counts(model.dim_movie(i.movies()), model.dim_user(ratings), model.dim_date(ratings))
+
+
+def fact_month_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Store the fact by rating month, sorted by movie; return the rows stored per month."""
+    stored = _fact_layout(Inputs(spark, root))
+    return stored.groupBy("rating_month").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def fact_window_scan(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Fact rows of ``[start, end)``, reading only the stored months the window overlaps."""
+    stored = _fact_layout(Inputs(spark, root))
+    return reports.in_window(stored, start, end).select("rating_id", "user_id", "movie_id", "rating", "rating_time")
+
+
+def earliest_rating(spark: SparkSession, root: str) -> DataFrame:
+    """Earliest clean rating time (1995-01-01 when there is none) and its month."""
+    return schedule.earliest_rating(Inputs(spark, root).ratings())
+
+
+# ------------------------------------------------------------- monthly views
+
+def monthly_movie_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and clean movie: count, exact sum and rounded mean of its ratings."""
+    i = Inputs(spark, root)
+    return monthly.monthly_movie_stats(i.ratings(), i.movies())
+
+
+def monthly_genre_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings per genre per month over all history."""
+    i = Inputs(spark, root)
+    return monthly.monthly_genre_trend(i.ratings(), i.movies())
+
+
+def monthly_rating_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: ratings, distinct users and movies, rounded mean rating."""
+    return monthly.monthly_rating_volume(Inputs(spark, root).ratings())
+
+
+def rating_value_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and stored rating value, how often it was given."""
+    return monthly.rating_value_distribution(Inputs(spark, root).ratings())
+
+
+def report_month_calendar(spark: SparkSession, root: str, now=DEFAULT_NOW) -> DataFrame:
+    """Every month the scheduled reports cover, with its data volume, empty months included."""
+    i = Inputs(spark, root)
+    ratings = i.ratings()
+    first, last = schedule.history_months(ratings, now)
+    return monthly.report_month_calendar(ratings, i.movies(), first, last)
+
+
+def late_rating_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Clean ratings of clean movies in months the saved cursor has already covered."""
+    i = Inputs(spark, root)
+    cursor = schedule.read_cursor(tables.report_cursor(spark, root))
+    if cursor is None:
+        return spark.createDataFrame([], "month date, rating_count bigint, rated_movies bigint")
+    return monthly.backlog_months(i.ratings(), i.movies(), cursor)
+
+
+# ------------------------------------------------------------------ profiles
+
+def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: ratings, distinct movies, first and last time, rounded mean."""
+    return profiles.user_activity_summary(Inputs(spark, root).ratings())
+
+
+def weekday_rating_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rating volume and mean per UTC weekday."""
+    return profiles.weekday_rating_profile(Inputs(spark, root).ratings())
+
+
+def title_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Clean titles shared by several movie ids."""
+    return profiles.title_collisions(Inputs(spark, root).movies())
+
+
+def latest_rating_per_user_movie(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's latest rating of each movie, with how often the pair was rated."""
+    return profiles.latest_rating_per_user_movie(Inputs(spark, root).ratings())
+
+
+def release_year_rating_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings per release year, read off the flat reporting table."""
+    i = Inputs(spark, root)
+    fact = i.ratings()
+    master = model.reporting_master(fact.withColumn("rating_id", F.lit(None).cast("long")), i.movies())
+    return profiles.release_year_rating_summary(master)
+
+
+def unrated_movies(spark: SparkSession, root: str) -> DataFrame:
+    """Clean movies that never received a clean rating."""
+    i = Inputs(spark, root)
+    return profiles.unrated_movies(i.movies(), i.ratings())
+
+
+def orphan_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Clean ratings of NULL or unknown movie ids, per movie id."""
+    i = Inputs(spark, root)
+    return profiles.orphan_ratings(i.ratings(), i.movies())
+
+
+def duplicate_rating_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Staged rating rows delivered more than once."""
+    return profiles.duplicate_rating_rows(Inputs(spark, root).staged_ratings())
+
+
+def genre_catalog_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How many clean movies carry each exact genre token, and how often it occurs."""
+    return profiles.genre_catalog_profile(Inputs(spark, root).movies())
+
+
+def rejected_ratings_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Staged ratings that cleaning drops, with the first rule each breaks; stored beside the clean table."""
+    from cinestar.sinks.tables import write_table
+
+    out = session.run_dir(spark, "rejected_ratings") + "/rejected_ratings"
+    write_table(clean.rejected_ratings(Inputs(spark, root).staged_ratings()), out)
+    return spark.read.parquet(out)
+
+
+def rejected_movies_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Staged movie rows that cleaning drops or whose id would break the movie key."""
+    return clean.rejected_movies(Inputs(spark, root).staged_movies())
+
+
+# ----------------------------------------------------------------- warehouse
+
+def warehouse_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rebuild and publish the whole warehouse from the movie and rating tables; row count per table."""
+    i = Inputs(spark, root)
+    out = out or session.run_dir(spark, "warehouse")
+    return warehouse.refresh_warehouse(spark, i.staged_movies(), i.staged_ratings(), out)
+
+
+# ------------------------------------------------------------- report runs
+
+def _out(spark: SparkSession, name: str, out: str | None) -> str:
+    return out or session.run_dir(spark, name)
+
+
+def _store(spark: SparkSession, root: str, out_dir: str) -> schedule.CursorStore:
+    """Cursor state of a run folder, seeded from the root's ``report_cursor`` table on first use."""
+    store = schedule.CursorStore(f"{out_dir}/state/report_cursor.json")
+    store.seed(tables.report_cursor(spark, root))
+    return store
+
+
+def monthly_report_run(
+    spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END, out: str | None = None
+) -> DataFrame:
+    """The four reports on ``[start, end)`` as rows, written as four CSV files."""
+    i = Inputs(spark, root)
+    start, end = to_date(start), to_date(end)
+    rows, _ = report_runs.run_window(spark, i.ratings(start, end), i.movies(), start, end, _out(spark, "reports", out))
+    return rows
+
+
+def report_csv_export(
+    spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END, out: str | None = None
+) -> DataFrame:
+    """The four report files of ``[start, end)``: name, row count and exact text."""
+    i = Inputs(spark, root)
+    start, end = to_date(start), to_date(end)
+    return report_runs.export_window(i.ratings(start, end), i.movies(), start, end, _out(spark, "reports", out))
+
+
+def manual_report_range(
+    spark: SparkSession, root: str, start_text: str = "2015-01", end_text: str | None = None, out: str | None = None
+) -> DataFrame:
+    """Manual trigger: reports for a start text and optional end text; the cursor is untouched."""
+    i = Inputs(spark, root)
+    start, end = report_runs.resolve_period(start_text, end_text)
+    return report_runs.manual_range(
+        spark, i.ratings(start, end), i.movies(), start_text, end_text, _out(spark, "manual", out)
+    )
+
+
+def request_window_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored report request resolved to its window, or the reason it cannot run."""
+    session.configure(spark)
+    return report_runs.resolve_requests(tables.report_requests(spark, root))
+
+
+def report_request_batch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Serve every stored manual request: its window's four reports, files and rejected ids."""
+    i = Inputs(spark, root)
+    return report_runs.request_batch(
+        spark, i.ratings(), i.movies(), tables.report_requests(spark, root), _out(spark, "requests", out)
+    )
+
+
+def next_report_window(spark: SparkSession, root: str, now=DEFAULT_NOW) -> DataFrame:
+    """The month the next scheduled run covers, from the saved cursor, the data and the clock."""
+    i = Inputs(spark, root)
+    cursor = schedule.read_cursor(tables.report_cursor(spark, root))
+    w = schedule.next_window(cursor, now, lambda: schedule.first_month(i.ratings()))
+    return spark.createDataFrame(
+        [(w["window_start"], w["window_end"], w["label"], w["cursor_after"])],
+        "window_start date, window_end date, label string, cursor_after string",
+    )
+
+
+def next_month_report(spark: SparkSession, root: str, now=DEFAULT_NOW, out: str | None = None) -> DataFrame:
+    """Scheduled run: next unreported month's four reports, then the cursor moves to it."""
+    i = Inputs(spark, root)
+    out = _out(spark, "scheduled", out)
+    return report_runs.next_month_report(spark, i.ratings(), i.movies(), _store(spark, root, out), now, out)
+
+
+def cursor_catch_up(spark: SparkSession, root: str, now=DEFAULT_NOW, out: str | None = None) -> DataFrame:
+    """Scheduled runs repeated until the cursor reaches the last completed month."""
+    i = Inputs(spark, root)
+    out = _out(spark, "catch_up", out)
+    return report_runs.catch_up(spark, i.ratings(), i.movies(), _store(spark, root, out), now, out)
+
+
+def report_backfill(spark: SparkSession, root: str, now=DEFAULT_NOW, out: str | None = None) -> DataFrame:
+    """All four reports for every completed month of history, in one pass; cursor left at the last month."""
+    i = Inputs(spark, root)
+    out = _out(spark, "backfill", out)
+    return report_runs.backfill(spark, i.ratings(), i.movies(), now, out, _store(spark, root, out))
+
+
+def backfill_movie_reports(spark: SparkSession, root: str, now=DEFAULT_NOW) -> DataFrame:
+    """Best and worst ten movies of every completed month, in one pass."""
+    i = Inputs(spark, root)
+    ratings = i.ratings()
+    first, last = schedule.history_months(ratings, now)
+    in_range = monthly.with_month(ratings).where((F.col("month") >= F.lit(first)) & (F.col("month") <= F.lit(last)))
+    stats = reports.movie_rating_stats(in_range, i.movies(), 1, ["month"])
+    return monthly.backfill_movie_reports(stats)
+
+
+def backfill_genre_reports(spark: SparkSession, root: str, now=DEFAULT_NOW) -> DataFrame:
+    """Most and least rated five genres of every completed month, in one pass."""
+    i = Inputs(spark, root)
+    ratings = i.ratings()
+    first, last = schedule.history_months(ratings, now)
+    in_range = monthly.with_month(ratings).where((F.col("month") >= F.lit(first)) & (F.col("month") <= F.lit(last)))
+    return monthly.backfill_genre_reports(monthly.monthly_genre_trend(in_range, i.movies()))
