@@ -167,7 +167,7 @@ def reporting_master(spark: SparkSession, root: str) -> DataFrame:
     from cinestar.sinks.tables import write_month_layout
 
     i = Inputs(spark, root)
-    master = model.reporting_master(_fact_layout(i), i.movies())
+    master = model.reporting_master(model.fact_ratings(i.ratings()), i.movies())
     out = session.run_dir(spark, "reporting_master") + "/reporting_master"
     write_month_layout(master, out, tie_cols=["rating_id"])
     return spark.read.parquet(out).drop("rating_month").select(
@@ -451,3 +451,73 @@ def backfill_genre_reports(spark: SparkSession, root: str, now=DEFAULT_NOW) -> D
     first, last = schedule.history_months(ratings, now)
     in_range = monthly.with_month(ratings).where((F.col("month") >= F.lit(first)) & (F.col("month") <= F.lit(last)))
     return monthly.backfill_genre_reports(monthly.monthly_genre_trend(in_range, i.movies()))
+
+
+# -------------------------------------------------------------- deliveries
+
+class MalformedRatingsError(ValueError):
+    """A selected ratings.csv holds a line that does not parse; nothing is loaded."""
+
+
+def _parsed_rating_lines(spark: SparkSession, archives: DataFrame) -> DataFrame:
+    from cinestar.sources import archives as arch
+    from cinestar.sources import csv_fields
+
+    return csv_fields.parse_rating_lines(csv_fields.rating_lines(arch.rating_chunks(archives)))
+
+
+def require_wellformed(parsed: DataFrame) -> None:
+    """Fail on the first malformed rating line (smallest archive path and line number)."""
+    bad = parsed.where(F.col("problem").isNotNull()).orderBy("path", "line_no").limit(1).collect()
+    if bad:
+        r = bad[0]
+        raise MalformedRatingsError(f"{r['path']} line {r['line_no'] + 1}: {r['problem']}")
+
+
+def archive_member_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Movie and rating files inside each zipped delivery, marking the ones a load takes."""
+    from cinestar.sources import archives as arch
+
+    session.configure(spark)
+    return arch.member_listing(tables.source_archives(spark, root))
+
+
+def movies_csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Staging movie rows parsed from the selected movies.csv of every archive."""
+    from cinestar.sources import archives as arch
+    from cinestar.sources import csv_fields
+
+    session.configure(spark)
+    return csv_fields.movie_rows(arch.movie_records(tables.source_archives(spark, root)))
+
+
+def ratings_csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Staging rating rows parsed by position from the selected ratings.csv of every archive.
+
+    A malformed line anywhere fails the job. The parsed lines are stored once
+    and both the check and the result read the stored copy.
+    """
+    from cinestar.sinks.tables import write_table
+
+    session.configure(spark)
+    parsed = _parsed_rating_lines(spark, tables.source_archives(spark, root))
+    out = session.run_dir(spark, "ratings_csv") + "/parsed"
+    write_table(parsed, out)
+    stored = spark.read.parquet(out)
+    require_wellformed(stored)
+    return stored.select("path", "user_id", "movie_id", "rating", "rating_timestamp")
+
+
+def archive_warehouse_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rebuild the warehouse from zipped deliveries: select, parse with fixed schemas, then refresh."""
+    from cinestar.sinks.tables import write_table
+
+    session.configure(spark)
+    archives = tables.source_archives(spark, root)
+    out = out or session.run_dir(spark, "archive_warehouse")
+    write_table(_parsed_rating_lines(spark, archives), f"{out}/parsed_ratings")
+    parsed = spark.read.parquet(f"{out}/parsed_ratings")
+    require_wellformed(parsed)
+    staged_ratings = parsed.select("user_id", "movie_id", "rating", "rating_timestamp")
+    staged_movies = movies_csv_scan(spark, root).drop("path")
+    return warehouse.refresh_warehouse(spark, staged_movies, staged_ratings, f"{out}/warehouse")
