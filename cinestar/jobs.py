@@ -521,3 +521,62 @@ def archive_warehouse_refresh(spark: SparkSession, root: str, out: str | None =
     staged_ratings = parsed.select("user_id", "movie_id", "rating", "rating_timestamp")
     staged_movies = movies_csv_scan(spark, root).drop("path")
     return warehouse.refresh_warehouse(spark, staged_movies, staged_ratings, f"{out}/warehouse")
+
+
+# ---------------------------------------------------------------- streams
+
+def stream_ratings_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream rating files landing in ``root``: kept rows to the fact, the rest to quarantine; returns the fact."""
+    from cinestar import schemas
+    from cinestar.streaming import jobs as streams
+
+    session.configure(spark)
+    out = _out(spark, "stream_ratings", out)
+    stream = streams.file_stream(spark, root, schemas.STAGING_RATINGS, pattern="ratings.parquet")
+    return streams.ingest_ratings(stream, out).read(spark, "fact", schemas.CLEAN_RATINGS)
+
+
+def stream_monthly_movie_stats(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per-month, per-movie counts and means kept current as rating files land in ``root``."""
+    from cinestar import schemas
+    from cinestar.streaming import jobs as streams
+
+    i = Inputs(spark, root)
+    out = _out(spark, "stream_movie_stats", out)
+    stream = streams.file_stream(spark, root, schemas.STAGING_RATINGS, pattern="ratings.parquet")
+    sink = streams.maintain_monthly_movie_stats(stream, i.movies(), out)
+    return streams.monthly_movie_stats_result(spark, sink)
+
+
+def stream_monthly_genre_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per-month genre counts kept current as rating files land in ``root``."""
+    from cinestar import schemas
+    from cinestar.streaming import jobs as streams
+
+    i = Inputs(spark, root)
+    out = _out(spark, "stream_genre_counts", out)
+    stream = streams.file_stream(spark, root, schemas.STAGING_RATINGS, pattern="ratings.parquet")
+    sink = streams.maintain_monthly_genre_counts(stream, i.movies(), out)
+    return streams.monthly_genre_counts_result(spark, sink)
+
+
+def stream_late_rating_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Arriving ratings dated in months the saved cursor has already reported."""
+    from cinestar import schemas
+    from cinestar.streaming import jobs as streams
+
+    session.configure(spark)
+    cursor = schedule.read_cursor(tables.report_cursor(spark, root))
+    out = _out(spark, "stream_late_alerts", out)
+    stream = streams.file_stream(spark, root, schemas.STAGING_RATINGS, pattern="ratings.parquet")
+    return streams.late_rating_alerts(stream, cursor, out).read(spark, "alerts", streams.ALERT_SCHEMA)
+
+
+def stream_archive_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each newly landed delivery parsed once and appended to staging; returns the staged rating rows."""
+    from cinestar.streaming import jobs as streams
+
+    session.configure(spark)
+    out = _out(spark, "stream_archives", out)
+    stream = streams.file_stream(spark, root, streams.ARCHIVE_SCHEMA, pattern="source_archives.parquet")
+    return streams.ingest_archives(stream, out).read(spark, "staging_ratings", streams.STAGED_RATING_ROWS)

@@ -495,6 +495,19 @@ REPORT_REQUEST_BATCH_SQL = (
 )
 
 
+STREAM_RATINGS_INGEST_SQL = CLEAN_RATINGS_SQL
+STREAM_MONTHLY_MOVIE_STATS_SQL = MONTHLY_MOVIE_STATS_SQL
+STREAM_MONTHLY_GENRE_COUNTS_SQL = MONTHLY_GENRE_TREND_SQL
+
+STREAM_LATE_RATING_ALERTS_SQL = (
+    _with(*_BASE, ("c", "select cast(strptime(cursor_month || '-01', '%Y-%m-%d') as date) as m from report_cursor "
+                        "where state_key = 'monthly_report_cursor' and cursor_month <> ''"))
+    + f"""
+select user_id, movie_id, rating, rating_time, {MONTH_OF.format('rating_time')} as rating_month, (select m from c) as cursor_month
+from cr where {MONTH_OF.format('rating_time')} <= (select m from c)"""
+)
+
+
 def statements() -> dict[str, str]:
     """Query name to DuckDB statement, for every query whose result SQL can state exactly."""
     return {

@@ -1,0 +1,57 @@
+"""Exactly-once output of micro-batches through a commit log.
+
+Each micro-batch writes its frames into fresh folders ``{root}/{name}/b{id}-{attempt}``
+and then records them in one small marker file ``{root}/_commits/{id}``. A batch
+whose marker exists is skipped when Spark replays it after a restart, and
+readers only read folders named by markers, so a crash at any point neither
+loses nor repeats rows, and nothing ever has to be deleted.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from cinestar.sinks import files
+
+
+class CommittedBatches:
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def _marker(self, batch_id: int) -> str:
+        return files.join(self.root, "_commits", f"{batch_id:020d}")
+
+    def is_committed(self, batch_id: int) -> bool:
+        return files.exists(self._marker(batch_id))
+
+    def write(self, batch_id: int, frames: dict[str, DataFrame]) -> bool:
+        """Write and commit the frames of ``batch_id``; False if it was already committed."""
+        if self.is_committed(batch_id):
+            return False
+        attempt = uuid.uuid4().hex[:8]
+        written = {}
+        for name, df in frames.items():
+            folder = files.join(self.root, name, f"b{batch_id:020d}-{attempt}")
+            df.write.mode("errorifexists").parquet(folder)
+            written[name] = folder
+        files.write_text(self._marker(batch_id), json.dumps(written))
+        return True
+
+    def folders(self, name: str) -> list[str]:
+        out = []
+        for marker in files.list_files(files.join(self.root, "_commits")):
+            entry = json.loads(files.read_text(files.join(self.root, "_commits", marker)))
+            if name in entry:
+                out.append(entry[name])
+        return out
+
+    def read(self, spark: SparkSession, name: str, schema: StructType | str) -> DataFrame:
+        """All committed rows of ``name`` (an empty frame of ``schema`` before the first commit)."""
+        folders = self.folders(name)
+        if not folders:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*folders)
