@@ -580,3 +580,86 @@ def stream_archive_ingest(spark: SparkSession, root: str, out: str | None = None
     out = _out(spark, "stream_archives", out)
     stream = streams.file_stream(spark, root, streams.ARCHIVE_SCHEMA, pattern="source_archives.parquet")
     return streams.ingest_archives(stream, out).read(spark, "staging_ratings", streams.STAGED_RATING_ROWS)
+
+
+# --------------------------------------------------- estimates and models
+
+def _known_ratings(i: Inputs) -> DataFrame:
+    """Clean ratings whose movie is in the clean catalog (semi-join on the movie id)."""
+    known = i.movies().select(F.col("movie_id").alias("_known"))
+    ratings = i.ratings()
+    return ratings.join(known, ratings["movie_id"].cast("long") == F.col("_known"), "left_semi")
+
+
+def approx_monthly_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct users per month (HyperLogLog++, within a few percent)."""
+    from cinestar.operators import approx
+
+    return approx.approx_monthly_active_users(Inputs(spark, root).ratings())
+
+
+def approx_most_rated_movies(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+    """Movies holding at least ``share`` of all ratings of known movies, with approximate counts."""
+    from cinestar.operators import approx
+
+    return approx.approx_most_rated_movies(_known_ratings(Inputs(spark, root)), share)
+
+
+def approx_movie_rating_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate lower quartile, median and upper quartile rating of each known movie."""
+    from cinestar.operators import approx
+
+    return approx.approx_movie_rating_quantiles(_known_ratings(Inputs(spark, root)))
+
+
+DEFAULT_SPLIT = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def rating_prediction_model(spark: SparkSession, root: str, split_time=DEFAULT_SPLIT, out: str | None = None) -> DataFrame:
+    """Fit user and movie rating tendencies on ratings before ``split_time``; predict the later ones.
+
+    The model and a metrics file (its error and the per-movie-mean baseline
+    error on the held-out rows) are saved in the run folder.
+    """
+    import json
+
+    from cinestar.functions.ratings import to_utc_datetime
+    from cinestar.operators import predict
+    from cinestar.sinks import files
+
+    i = Inputs(spark, root)
+    split = to_utc_datetime(split_time)
+    data = _known_ratings(i).where(F.col("user_id").isNotNull())
+    train = data.where(F.col("rating_time") < F.lit(split))
+    later = data.where(F.col("rating_time") >= F.lit(split))
+    model = predict.fit(train)
+    out = _out(spark, "rating_model", out)
+    model.save(f"{out}/model")
+    model = predict.BiasModel.load(spark, f"{out}/model")
+    scored = predict.predict(model, later)
+    metrics = predict.rmse(scored).first().asDict()
+    files.write_text(f"{out}/metrics.json", json.dumps(metrics))
+    return scored.select("user_id", "movie_id", "rating_time", "rating", "prediction")
+
+
+def user_engagement_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly active, new and returning users and ratings per user, beside the month's top genre."""
+    from cinestar.operators import engagement
+
+    i = Inputs(spark, root)
+    return engagement.user_engagement(i.ratings(), i.movies())
+
+
+def custom_named_report(
+    spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END, out: str | None = None
+) -> DataFrame:
+    """A user-added named report (the most active users) run on the window and written beside the four."""
+    from cinestar.plans import named_reports
+
+    i = Inputs(spark, root)
+    start, end = to_date(start), to_date(end)
+    out = _out(spark, "reports", out)
+    report_runs.run_window(spark, i.ratings(start, end), i.movies(), start, end, out)
+    return named_reports.run_named_report(
+        spark, "most_active_users", named_reports.MOST_ACTIVE_USERS, i.ratings(start, end), i.movies(), start, end, out
+    )
