@@ -30,8 +30,9 @@ DEFAULT_NOW = dt.datetime(2024, 1, 15, tzinfo=dt.timezone.utc)
 class Inputs:
     """Clean layers computed straight from the raw tables of ``root``.
 
-    The movie key is checked the first time the clean catalog is used: a
-    movie id held by two kept rows fails every job that depends on it.
+    ``movies(checked=True)`` first checks the movie key (a movie id held by
+    two kept rows fails the job), as the catalog and dimension builds do.
+    Reports and profiles join the clean catalog as it is.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -48,9 +49,9 @@ class Inputs:
             staged = reports.staged_in_window(staged, start, end)
         return staged
 
-    def movies(self) -> DataFrame:
+    def movies(self, checked: bool = False) -> DataFrame:
         movies = clean.clean_movies(self.staged_movies())
-        if not self._movies_checked:
+        if checked and not self._movies_checked:
             quality.require_key(movies, ["movie_id"], "clean_movies")
             self._movies_checked = True
         return movies
@@ -61,7 +62,7 @@ class Inputs:
 
 def clean_movies(spark: SparkSession, root: str) -> DataFrame:
     """Clean catalog: rows with an id and title, titles trimmed of spaces; fails on a shared id."""
-    return Inputs(spark, root).movies()
+    return Inputs(spark, root).movies(checked=True)
 
 
 def clean_ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -137,7 +138,7 @@ def _fact_layout(i: Inputs) -> DataFrame:
 def dim_movie(spark: SparkSession, root: str) -> DataFrame:
     """Movie dimension: every clean movie, rated or not; fails on a shared movie id."""
     i = Inputs(spark, root)
-    dim = model.dim_movie(i.movies())
+    dim = model.dim_movie(i.movies(checked=True))
     quality.require_key(dim, ["movie_id"], "dim_movie")
     return dim
 
@@ -209,7 +210,9 @@ def dimension_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the movie, user and date dimensions."""
     i = Inputs(spark, root)
     ratings = i.ratings()
-    return profiles.dimension_row_counts(model.dim_movie(i.movies()), model.dim_user(ratings), model.dim_date(ratings))
+    users = model.dim_user(ratings)
+    quality.require_empty(quality.null_violations(users, "user_id"), "primary key dim_user(user_id)")
+    return profiles.dimension_row_counts(model.dim_movie(i.movies(checked=True)), users, model.dim_date(ratings))
 
 
 def fact_month_layout(spark: SparkSession, root: str) -> DataFrame:

@@ -71,8 +71,8 @@ def report_month_calendar(
     volume = monthly.groupBy("month").agg(F.count(F.lit(1)).alias("rating_count"))
     per_movie = reports.movie_rating_stats(monthly, movies, 1, ["month"])
     movies_per_month = per_movie.groupBy("month").agg(
-        F.count(F.lit(1)).alias("rated_movies"),
-        F.count(F.when(F.col("num_ratings") >= min_count, 1)).alias("qualifying_movies"),
+        F.countDistinct("movie_id").alias("rated_movies"),
+        F.countDistinct(F.when(F.col("num_ratings") >= min_count, F.col("movie_id"))).alias("qualifying_movies"),
     )
     return (
         month_sequence(spark, first, last)
@@ -96,7 +96,9 @@ def backlog_months(ratings: DataFrame, movies: DataFrame, through: dt.date) -> D
     per_movie = reports.movie_rating_stats(with_month(ratings), movies, 1, ["month"]).where(
         F.col("month") <= F.lit(through)
     )
-    return per_movie.groupBy("month").agg(
+    # Counted per movie id, so a catalog id listed twice is one movie.
+    counts = per_movie.select("month", "movie_id", "num_ratings").dropDuplicates(["month", "movie_id"])
+    return counts.groupBy("month").agg(
         F.sum("num_ratings").cast("long").alias("rating_count"), F.count(F.lit(1)).alias("rated_movies")
     )
 

@@ -200,7 +200,7 @@ REPORT_MONTH_CALENDAR_SQL = (
         *_MONTHLY,
         ("months", f"select cast(unnest(generate_series({_FIRST_MONTH}, {LAST_MONTH}, interval 1 month)) as date) as month"),
         ("vol", "select month, count(*) as n from mr group by month"),
-        ("pm", "select r.month, r.movie_id, count(*) as n from mr r join cm on cm.movie_id = r.movie_id group by 1, 2"),
+        ("pm", "select r.month, r.movie_id, count(*) as n from mr r where r.movie_id in (select movie_id from cm) group by 1, 2"),
         ("mv", "select month, count(*) as rated, count(*) filter (where n >= 5) as q from pm group by month"),
     )
     + """
@@ -220,8 +220,8 @@ LATE_RATING_BACKLOG_SQL = (
     )
     + """
 select r.month, count(*) as rating_count, count(distinct r.movie_id) as rated_movies
-from mr r join cm on cm.movie_id = r.movie_id
-where r.month <= (select m from c)
+from mr r
+where r.movie_id in (select movie_id from cm) and r.month <= (select m from c)
 group by r.month"""
 )
 
