@@ -6,7 +6,7 @@ import decimal
 import duckdb
 import pytest
 
-from cinestar import jobs, reference_sql
+from cinestar import jobs, duckdb_sql
 
 TABLES = ["movies", "ratings", "report_requests", "report_cursor"]
 
@@ -36,9 +36,9 @@ def duck(data_dir):
     return con
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql.statements()))
+@pytest.mark.parametrize("name", sorted(duckdb_sql.statements()))
 def test_job_matches_statement(spark, duck, data_dir, name):
     df = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")
-    res = duck.execute(reference_sql.statements()[name])
+    res = duck.execute(duckdb_sql.statements()[name])
     assert df.columns == [d[0] for d in res.description]
     assert _rows(df.collect()) == _rows(res.fetchall())
