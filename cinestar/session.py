@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs for correct answers or a sane plan at scale.
 # Time zone: all calendar logic (months, dates, weekdays) is defined in UTC.
@@ -31,14 +31,14 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none (a local test session), a fresh local folder is
-    created and registered as the checkpoint directory, so ``DataFrame.checkpoint``
-    and every job's scratch output work the same way in both settings.
+    A local session may name none; then a fresh local folder becomes its checkpoint
+    directory. On a cluster that would be a folder other machines cannot see, so an
+    unset folder raises instead.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="cinestar-checkpoints-")
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
@@ -47,3 +47,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/cinestar-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as a Parquet table in the shared folder and read back.
+
+    Cuts the lineage: a lost executor costs a re-read, not a recomputation.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -13,7 +13,8 @@ import uuid
 from pyarrow import fs as pafs
 
 
-def _resolve(path: str) -> tuple[pafs.FileSystem, str]:
+def resolve(path: str) -> tuple[pafs.FileSystem, str]:
+    """The filesystem that holds ``path``, and the path within it."""
     if path.startswith("file:"):
         rest = path[len("file:"):]
         return pafs.LocalFileSystem(), "/" + rest.lstrip("/")
@@ -28,7 +29,7 @@ def _parent(p: str) -> str:
 
 def write_bytes(path: str, data: bytes) -> None:
     """Write ``data`` to ``path`` (replacing a file of that name), creating folders as needed."""
-    filesystem, p = _resolve(path)
+    filesystem, p = resolve(path)
     parent = _parent(p)
     if parent:
         filesystem.create_dir(parent, recursive=True)
@@ -44,7 +45,7 @@ def write_text(path: str, text: str) -> None:
 
 def read_text(path: str) -> str | None:
     """Contents of ``path`` as UTF-8 text, or None when there is no such file."""
-    filesystem, p = _resolve(path)
+    filesystem, p = resolve(path)
     if filesystem.get_file_info(p).type != pafs.FileType.File:
         return None
     with filesystem.open_input_stream(p) as src:
@@ -52,13 +53,13 @@ def read_text(path: str) -> str | None:
 
 
 def exists(path: str) -> bool:
-    filesystem, p = _resolve(path)
+    filesystem, p = resolve(path)
     return filesystem.get_file_info(p).type != pafs.FileType.NotFound
 
 
 def list_files(path: str) -> list[str]:
     """Base names of the files directly inside folder ``path`` (empty when it does not exist)."""
-    filesystem, p = _resolve(path)
+    filesystem, p = resolve(path)
     if filesystem.get_file_info(p).type != pafs.FileType.Directory:
         return []
     infos = filesystem.get_file_info(pafs.FileSelector(p, recursive=False))
