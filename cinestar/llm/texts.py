@@ -6,6 +6,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Characters handled at once; one longer text is handled alone.
 BLOCK_CHARS = 4_000_000
@@ -18,7 +19,7 @@ BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str, limit: int = BLOCK_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
     """Rows with their texts, in blocks of about ``limit`` characters."""
     for batch in batches:
-        lengths = pa.compute.binary_length(batch[column]).to_pylist()
+        lengths = pc.binary_length(batch[column]).to_pylist()
         first, size = 0, 0
         for i, n in enumerate(lengths):
             if size and size + (n or 0) > limit:

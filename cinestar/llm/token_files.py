@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,7 +56,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
             out["ids"].write(np.frombuffer(b"".join(coded), "<u4").astype(f"<u{width}").tobytes())
             starts = n_tokens + np.cumsum([0] + [len(c) // 4 for c in coded])
             out["offsets"].write(starts[:-1].astype("<i8").tobytes())
-            out["docs"].write(pa.compute.fill_null(part["doc_id"], NO_ID).to_numpy(zero_copy_only=False).astype("<i8").tobytes())
+            out["docs"].write(pc.fill_null(part["doc_id"], NO_ID).to_numpy(zero_copy_only=False).astype("<i8").tobytes())
             n_docs, n_tokens = n_docs + len(coded), int(starts[-1])
         if encoder is not None:
             out["offsets"].write(np.array([n_tokens], "<i8").tobytes())
