@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinestar.llm.components import connected_components
-from cinestar.llm.shingles import Shingler, mix, signature
+from cinestar.llm.shingles import Shingler, mix, signature, sketch
 from cinestar.llm.texts import text_blocks
 from cinestar.session import stored
 
@@ -75,7 +75,7 @@ def light_boundary(costs: pd.DataFrame, percent: int) -> int:
 
 
 def _features(docs: DataFrame, width: int) -> DataFrame:
-    """One scan of the texts: a row per document (kind 0: id, size, signature), the shingles that are
+    """One scan of the texts: a row per document (kind 0: id, size, signature, sketch), the shingles that are
     common in a task's share of the corpus (kind 1) and what small sets meet in lists (kind 2)."""
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
@@ -83,7 +83,7 @@ def _features(docs: DataFrame, width: int) -> DataFrame:
         names, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
         for part, _ in text_blocks(batches, "text"):
             sets = shingler.sets(part["text"])
-            yield pd.DataFrame({"kind": 0, "a": part["doc_id"].to_pandas(integer_object_nulls=True), "n": [len(s) for s in sets], "b": [signature(s) for s in sets]})
+            yield pd.DataFrame({"kind": 0, "a": part["doc_id"].to_pandas(integer_object_nulls=True), "n": [len(s) for s in sets], "b": [signature(s) for s in sets], "sketch": [sketch(s) for s in sets]})
             small += [s for s in sets if 5 < len(s) <= LARGEST_LIGHT]
             seen += len(sets)
             found, times = np.unique(np.concatenate(sets), return_counts=True)
@@ -99,13 +99,13 @@ def _features(docs: DataFrame, width: int) -> DataFrame:
             table = pd.DataFrame({"a": sizes, "n": met // sizes, "b": 1}).groupby("a", as_index=False).sum()
             yield table.assign(kind=2)
 
-    schema = pa.schema([("kind", pa.int32()), ("a", pa.int64()), ("n", pa.int64()), ("b", pa.int64())])
+    schema = pa.schema([("kind", pa.int32()), ("a", pa.int64()), ("n", pa.int64()), ("b", pa.int64()), ("sketch", pa.list_(pa.int64()))])
 
     def as_arrow(batches):
         for frame in scan(batches):
-            yield pa.RecordBatch.from_pandas(frame[["kind", "a", "n", "b"]], schema, preserve_index=False)
+            yield pa.RecordBatch.from_pandas((frame if "sketch" in frame else frame.assign(sketch=None))[schema.names], schema, preserve_index=False)
 
-    return docs.mapInArrow(as_arrow, "kind int, a long, n long, b long")
+    return docs.mapInArrow(as_arrow, "kind int, a long, n long, b long, sketch array<long>")
 
 
 def _postings(docs: DataFrame, width: int, percent: int, common: np.ndarray, boundary: int) -> DataFrame:
@@ -210,6 +210,13 @@ def _may_link(a: str, b: str, percent: int):
     return (F.lit(100 + percent) * most >= F.lit(percent) * (n + m)) & (F.lit(100) * F.least(n, m) >= F.lit(percent) * F.greatest(n, m))
 
 
+def _few_differ(a: str, b: str, percent: int):
+    """Whether the sketches allow a link: sets alike enough have few members of their own."""
+    n, m = F.col(f"{a}n").cast("long"), F.col(f"{b}n").cast("long")
+    differ = sum((F.bit_count(F.col(f"{a}sketch")[i].bitwiseXOR(F.col(f"{b}sketch")[i])) for i in range(8)), F.lit(0))
+    return F.lit(100 + percent) * differ <= F.lit(100 - percent) * (n + m)
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of signatures whose whole texts are alike enough.
 
@@ -219,7 +226,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int,
     crowd = pairs.groupBy("a").agg(F.ceil(F.count("*") / COMPARED_AT_ONCE).cast("int").alias("tasks"))
     centres = crowd.select(F.col("a").alias("sig"), "a", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"), F.lit(0).alias("role"))
     others = pairs.join(crowd, "a").select(F.col("b").alias("sig"), "a", F.pmod(F.xxhash64("b"), "tasks").cast("int").alias("task"), F.lit(1).alias("role"))
-    sent = stored(centres.union(others).join(classes, "sig").withColumnRenamed("first", "doc_id"), "compared")
+    sent = stored(centres.union(others).join(classes.select("sig", F.col("first").alias("doc_id")), "sig"), "compared")
     texts = docs.join(F.broadcast(sent) if sent.count() <= BROADCAST_ROWS else sent, "doc_id")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,8 +268,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     order = np.argsort(names)
     common = names[order], (len(names) - np.arange(len(names)))[order]  # the most common come last
     costs = features.where("kind = 2").groupBy(F.col("a").alias("n")).agg(F.sum("b").alias("sets"), (F.sum("n") / F.sum("b") * F.count("*")).alias("met")).toPandas()
-    own = features.where("kind = 0").select(F.col("a").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("b").alias("sig"))
-    classes = stored(own.where("n_shingles > 0").groupBy("sig").agg(F.min("doc_id").alias("first")), "equal-sets")
+    own = features.where("kind = 0").select(F.col("a").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("b").alias("sig"), "sketch")
+    classes = stored(own.where("n_shingles > 0").groupBy("sig").agg(F.min("doc_id").alias("first"), F.max("sketch").alias("sketch")), "equal-sets")
     lists = stored(_lists(_postings(docs, width, percent, common, light_boundary(costs, percent)), percent), "shared-keys")
 
     near_centre = lists.where("sig <> c_sig").where(_may_link("", "c_", percent)).select(F.col("c_sig").alias("a"), F.col("sig").alias("b")).distinct()
@@ -273,9 +280,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     apart = lists.join(grouped.withColumnRenamed("node", "sig"), "sig", "left").select("key", "sig", "n", "pos", F.coalesce("component", "sig").alias("component"), (F.col("sig") == F.col("c_sig")).alias("centre"))
     apart = stored(apart, "apart")
     split = apart.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    apart = apart.where("not centre").join(split, "key")
-    left, right = (apart.select("key", *[F.col(c).alias(side + c) for c in ("sig", "n", "pos", "component")]) for side in ("a_", "b_"))
-    crossing = left.join(right, "key").where("a_component < b_component").where(_may_link("a_", "b_", percent))
+    apart = stored(apart.where("not centre").join(split, "key").join(classes.select("sig", "sketch"), "sig"), "apart")
+    left, right = (apart.select("key", *[F.col(c).alias(side + c) for c in ("sig", "n", "pos", "component", "sketch")]) for side in ("a_", "b_"))
+    crossing = left.join(right, "key").where("a_component < b_component").where(_may_link("a_", "b_", percent) & _few_differ("a_", "b_", percent))
     more = stored(_verified(crossing.select(F.col("a_sig").alias("a"), F.col("b_sig").alias("b")).distinct(), docs, classes, width, percent), "more-links")
     if not more.isEmpty():
         grouped = connected_components(links.union(more))
@@ -283,4 +290,4 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     named = stored(classes.join(grouped.withColumnRenamed("node", "sig"), "sig", "left").select("sig", "first", F.coalesce("component", "sig").alias("component")), "named-sets")
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
     ends = named.join(smallest, "component").select("sig", "component_id")
-    return own.join(ends, "sig", "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    return own.drop("sketch").join(ends, "sig", "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))

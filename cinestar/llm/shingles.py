@@ -74,6 +74,15 @@ class Shingler:
         return found
 
 
+def sketch(members: np.ndarray) -> np.ndarray:
+    """512 bits, as eight numbers: for each, whether an odd number of members falls on it.
+
+    Sketches of two sets differ in no more bits than the sets have members of their own.
+    """
+    odd = np.bincount((members * np.uint64(INVERSE) >> np.uint64(55)).astype(np.int64), minlength=512) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def signature(members: np.ndarray) -> int:
     """One signed 64-bit number for a set; equal sets have equal numbers."""
     return int(mix(members ^ np.uint64(BASE)).sum(dtype=np.uint64).astype(np.int64))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinestar.llm.texts import text_blocks
-from cinestar.llm.token_ids import IdEncoder, vocabulary_size
+from cinestar.llm.token_ids import shared_encoder, vocabulary_size
 from cinestar.session import stored
 from cinestar.sinks import files
 
@@ -47,7 +47,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
         encoder = None
         for part, texts in text_blocks(batches, "text"):
             if encoder is None:
-                encoder = IdEncoder(tokenizer, end_id)
+                encoder = shared_encoder(tokenizer, end_id)
                 target, at = files.resolve(files.join(folder, uuid.uuid4().hex))
                 out = {k: target.open_output_stream(f"{at}.{k}") for k in ("ids", "offsets", "docs")}
                 n_docs = n_tokens = 0

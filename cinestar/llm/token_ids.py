@@ -6,6 +6,7 @@ import json
 import os
 import re
 import struct
+from functools import lru_cache
 
 import numpy as np
 import tiktoken
@@ -61,10 +62,19 @@ class IdEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as bytes; a null text counts as empty."""
-        parts = [BEFORE_WORD.split(t) if t else [] for t in texts]
+        if self.lower:  # white space only separates
+            parts = [t.replace("\n", " ").split(" ") if t else [] for t in texts]
+        else:
+            parts = [BEFORE_WORD.split(t) if t else [] for t in texts]
         return [b"".join(ids) + self.end for ids in self.words.of(parts)]
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(path: str, end_id: int | None) -> IdEncoder:
+    """One encoder for all tasks of a Python worker, so that its words stay known between them."""
+    return IdEncoder(path, end_id)
+
+
 def vocabulary_size(path: str) -> int:
     return Tokenizer.from_file(path).get_vocab_size()
 
