@@ -12,6 +12,11 @@ from cinestar.schemas import MEAN
 UTC = dt.timezone.utc
 
 
+def star_total(column: str = "rating") -> Column:
+    """Sum of a star column, wide enough for more ratings than any table holds."""
+    return F.sum(F.col(column).cast("decimal(12,1)"))
+
+
 def rounded_mean(total: Column | str, count: Column | str) -> Column:
     """Exact mean ``total / count`` rounded half away from zero to two decimals.
 

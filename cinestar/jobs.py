@@ -49,7 +49,8 @@ class Inputs:
             staged = reports.staged_in_window(staged, start, end)
         return staged
 
-    def movies(self, checked: bool = False) -> DataFrame:
+    def movies(self, checked: bool = True) -> DataFrame:
+        """The clean catalog. Unless only the presence of an id matters, a repeated id raises."""
         movies = clean.clean_movies(self.staged_movies())
         if checked and not self._movies_checked:
             quality.require_key(movies, ["movie_id"], "clean_movies")
@@ -178,12 +179,12 @@ def reporting_master(spark: SparkSession, root: str) -> DataFrame:
 
 def movie_genre_tokens(spark: SparkSession, root: str) -> DataFrame:
     """One row per genre token of each clean movie, with its 1-based position."""
-    return model.movie_genre_tokens(Inputs(spark, root).movies())
+    return model.movie_genre_tokens(Inputs(spark, root).movies(checked=False))
 
 
 def movie_release_years(spark: SparkSession, root: str) -> DataFrame:
     """Release year of each clean movie from a trailing '(YYYY)' in its title."""
-    return model.movie_release_years(Inputs(spark, root).movies())
+    return model.movie_release_years(Inputs(spark, root).movies(checked=False))
 
 
 def primary_key_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -237,7 +238,7 @@ def earliest_rating(spark: SparkSession, root: str) -> DataFrame:
 def monthly_movie_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per month and clean movie: count, exact sum and rounded mean of its ratings."""
     i = Inputs(spark, root)
-    return monthly.monthly_movie_stats(i.ratings(), i.movies())
+    return monthly.monthly_movie_stats(i.ratings(), i.movies(checked=False))
 
 
 def monthly_genre_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -261,7 +262,7 @@ def report_month_calendar(spark: SparkSession, root: str, now=DEFAULT_NOW) -> Da
     i = Inputs(spark, root)
     ratings = i.ratings()
     first, last = schedule.history_months(ratings, now)
-    return monthly.report_month_calendar(ratings, i.movies(), first, last)
+    return monthly.report_month_calendar(ratings, i.movies(checked=False), first, last)
 
 
 def late_rating_backlog(spark: SparkSession, root: str) -> DataFrame:
@@ -270,7 +271,7 @@ def late_rating_backlog(spark: SparkSession, root: str) -> DataFrame:
     cursor = schedule.read_cursor(tables.report_cursor(spark, root))
     if cursor is None:
         return spark.createDataFrame([], "month date, rating_count bigint, rated_movies bigint")
-    return monthly.backlog_months(i.ratings(), i.movies(), cursor)
+    return monthly.backlog_months(i.ratings(), i.movies(checked=False), cursor)
 
 
 # ------------------------------------------------------------------ profiles
@@ -287,7 +288,7 @@ def weekday_rating_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def title_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Clean titles shared by several movie ids."""
-    return profiles.title_collisions(Inputs(spark, root).movies())
+    return profiles.title_collisions(Inputs(spark, root).movies(checked=False))
 
 
 def latest_rating_per_user_movie(spark: SparkSession, root: str) -> DataFrame:
@@ -306,13 +307,13 @@ def release_year_rating_summary(spark: SparkSession, root: str) -> DataFrame:
 def unrated_movies(spark: SparkSession, root: str) -> DataFrame:
     """Clean movies that never received a clean rating."""
     i = Inputs(spark, root)
-    return profiles.unrated_movies(i.movies(), i.ratings())
+    return profiles.unrated_movies(i.movies(checked=False), i.ratings())
 
 
 def orphan_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Clean ratings of NULL or unknown movie ids, per movie id."""
     i = Inputs(spark, root)
-    return profiles.orphan_ratings(i.ratings(), i.movies())
+    return profiles.orphan_ratings(i.ratings(), i.movies(checked=False))
 
 
 def duplicate_rating_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -322,7 +323,7 @@ def duplicate_rating_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def genre_catalog_profile(spark: SparkSession, root: str) -> DataFrame:
     """How many clean movies carry each exact genre token, and how often it occurs."""
-    return profiles.genre_catalog_profile(Inputs(spark, root).movies())
+    return profiles.genre_catalog_profile(Inputs(spark, root).movies(checked=False))
 
 
 def rejected_ratings_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -535,7 +536,7 @@ def stream_ratings_ingest(spark: SparkSession, root: str, out: str | None = None
 
     session.configure(spark)
     out = _out(spark, "stream_ratings", out)
-    stream = streams.file_stream(spark, root, schemas.STAGING_RATINGS, pattern="ratings.parquet")
+    stream = streams.file_stream(spark, f"{root}/ratings[.]parquet", schemas.STAGING_RATINGS)
     return streams.ingest_ratings(stream, out).read(spark, "fact", schemas.CLEAN_RATINGS)
 
 
@@ -546,8 +547,8 @@ def stream_monthly_movie_stats(spark: SparkSession, root: str, out: str | None =
 
     i = Inputs(spark, root)
     out = _out(spark, "stream_movie_stats", out)
-    stream = streams.file_stream(spark, root, schemas.STAGING_RATINGS, pattern="ratings.parquet")
-    sink = streams.maintain_monthly_movie_stats(stream, i.movies(), out)
+    stream = streams.file_stream(spark, f"{root}/ratings[.]parquet", schemas.STAGING_RATINGS)
+    sink = streams.maintain_monthly_movie_stats(stream, i.movies(checked=False), out)
     return streams.monthly_movie_stats_result(spark, sink)
 
 
@@ -558,7 +559,7 @@ def stream_monthly_genre_counts(spark: SparkSession, root: str, out: str | None
 
     i = Inputs(spark, root)
     out = _out(spark, "stream_genre_counts", out)
-    stream = streams.file_stream(spark, root, schemas.STAGING_RATINGS, pattern="ratings.parquet")
+    stream = streams.file_stream(spark, f"{root}/ratings[.]parquet", schemas.STAGING_RATINGS)
     sink = streams.maintain_monthly_genre_counts(stream, i.movies(), out)
     return streams.monthly_genre_counts_result(spark, sink)
 
@@ -571,7 +572,7 @@ def stream_late_rating_alerts(spark: SparkSession, root: str, out: str | None =
     session.configure(spark)
     cursor = schedule.read_cursor(tables.report_cursor(spark, root))
     out = _out(spark, "stream_late_alerts", out)
-    stream = streams.file_stream(spark, root, schemas.STAGING_RATINGS, pattern="ratings.parquet")
+    stream = streams.file_stream(spark, f"{root}/ratings[.]parquet", schemas.STAGING_RATINGS)
     return streams.late_rating_alerts(stream, cursor, out).read(spark, "alerts", streams.ALERT_SCHEMA)
 
 
@@ -581,7 +582,7 @@ def stream_archive_ingest(spark: SparkSession, root: str, out: str | None = None
 
     session.configure(spark)
     out = _out(spark, "stream_archives", out)
-    stream = streams.file_stream(spark, root, streams.ARCHIVE_SCHEMA, pattern="source_archives.parquet")
+    stream = streams.file_stream(spark, f"{root}/source_archives[.]parquet", streams.ARCHIVE_SCHEMA)
     return streams.ingest_archives(stream, out).read(spark, "staging_ratings", streams.STAGED_RATING_ROWS)
 
 
@@ -589,7 +590,7 @@ def stream_archive_ingest(spark: SparkSession, root: str, out: str | None = None
 
 def _known_ratings(i: Inputs) -> DataFrame:
     """Clean ratings whose movie is in the clean catalog (semi-join on the movie id)."""
-    known = i.movies().select(F.col("movie_id").alias("_known"))
+    known = i.movies(checked=False).select(F.col("movie_id").alias("_known"))
     ratings = i.ratings()
     return ratings.join(known, ratings["movie_id"].cast("long") == F.col("_known"), "left_semi")
 
@@ -602,17 +603,19 @@ def approx_monthly_active_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_most_rated_movies(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
-    """Movies holding at least ``share`` of all ratings of known movies, with approximate counts."""
+    """Movies holding at least ``share`` of all ratings of known movies, with their counts."""
     from cinestar.operators import approx
 
-    return approx.approx_most_rated_movies(_known_ratings(Inputs(spark, root)), share)
+    i = Inputs(spark, root)
+    return approx.approx_most_rated_movies(i.ratings(), i.movies(checked=False), share)
 
 
 def approx_movie_rating_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate lower quartile, median and upper quartile rating of each known movie."""
     from cinestar.operators import approx
 
-    return approx.approx_movie_rating_quantiles(_known_ratings(Inputs(spark, root)))
+    i = Inputs(spark, root)
+    return approx.approx_movie_rating_quantiles(i.ratings(), i.movies(checked=False))
 
 
 DEFAULT_SPLIT = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)

@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinestar import schemas
 from cinestar.functions import month_start, rounded_mean
+from cinestar.functions.ratings import star_total
 from cinestar.operators import reports
 
 
@@ -20,8 +22,14 @@ def with_month(ratings: DataFrame, name: str = "month") -> DataFrame:
 
 def monthly_movie_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """``month, movie_id, num_ratings, rating_sum, avg_rating`` per month and clean movie with ratings."""
-    return reports.movie_rating_stats(with_month(ratings), movies, 1, ["month"]).select(
-        "month", "movie_id", "num_ratings", "rating_sum", "avg_rating"
+    stats = reports.per_movie_counts(with_month(ratings), ["month"])
+    known = movies.select(F.col("movie_id").cast("long").alias("movie_id"))
+    return stats.join(known, "movie_id", "left_semi").select(
+        "month",
+        "movie_id",
+        "num_ratings",
+        F.col("rating_sum").cast(schemas.RATING_SUM).alias("rating_sum"),
+        rounded_mean("rating_sum", "num_ratings").alias("avg_rating"),
     )
 
 
@@ -39,7 +47,7 @@ def monthly_rating_volume(ratings: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("rating_count"),
             F.countDistinct("user_id").alias("distinct_users"),
             F.countDistinct("movie_id").alias("distinct_movies"),
-            F.sum("rating").alias("_sum"),
+            star_total().alias("_sum"),
         )
         .select("month", "rating_count", "distinct_users", "distinct_movies", rounded_mean("_sum", "rating_count").alias("avg_rating"))
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cinestar import schemas
 from cinestar.functions import genre_tokens, rounded_mean
-from cinestar.functions.ratings import epoch_seconds, time_bounds
+from cinestar.functions.ratings import epoch_seconds, star_total, time_bounds
 
 TOP_MOVIES = "top_10_movies_by_avg_rating"
 LEAST_MOVIES = "least_10_movies_by_avg_rating"
@@ -64,7 +64,7 @@ def per_movie_counts(ratings: DataFrame, group: list[str] | None = None) -> Data
     return (
         ratings.where(F.col("movie_id").isNotNull())
         .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("num_ratings"), F.sum("rating").cast(schemas.RATING_SUM).alias("rating_sum"))
+        .agg(F.count(F.lit(1)).alias("num_ratings"), star_total().alias("rating_sum"))
         .withColumn("movie_id", F.col("movie_id").cast("long"))
     )
 
@@ -82,8 +82,8 @@ def movie_rating_stats(
     if min_count > 1:
         stats = stats.where(F.col("num_ratings") >= min_count)
     joined = stats.join(_catalog(movies).select("movie_id", "title"), "movie_id")
-    cols = list(group or []) + ["movie_id", "title", "num_ratings", "rating_sum"]
-    return joined.select(*cols, rounded_mean("rating_sum", "num_ratings").alias("avg_rating"))
+    cols = list(group or []) + ["movie_id", "title", "num_ratings"]
+    return joined.select(*cols, F.col("rating_sum").cast(schemas.RATING_SUM).alias("rating_sum"), rounded_mean("rating_sum", "num_ratings").alias("avg_rating"))
 
 
 def genre_rating_counts(ratings: DataFrame, movies: DataFrame, group: list[str] | None = None) -> DataFrame:

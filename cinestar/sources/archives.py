@@ -138,6 +138,7 @@ def rating_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
 
 def _movie_records(batch_rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2**31 - 1)
         for path, zf in _archives(batches):
             member = _selected(zf, MOVIES_FILE)
             if member is None:

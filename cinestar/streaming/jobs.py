@@ -24,14 +24,15 @@ from cinestar.streaming.batches import CommittedBatches
 ARCHIVE_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
 
 
-def file_stream(spark: SparkSession, folder: str, schema: StructType | str, pattern: str | None = None, fmt: str = "parquet", max_files: int | None = None) -> DataFrame:
-    """A stream of the rows of files landing in ``folder`` (optionally only names matching ``pattern``)."""
+def file_stream(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet", max_files: int | None = None) -> DataFrame:
+    """A stream of the rows of the files at ``path`` and of those that land there later.
+
+    With a pattern such as ``ratings[.]parquet`` the table may be one file or a folder of part files.
+    """
     reader = spark.readStream.format(fmt).schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.load(folder)
+    return reader.load(path)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
@@ -70,7 +71,7 @@ def _partials_job(stream: DataFrame, out: str, partials, name: str) -> Committed
     return sink
 
 
-MOVIE_PARTIALS = "month date, movie_id bigint, num_ratings bigint, rating_sum decimal(12,1)"
+MOVIE_PARTIALS = "month date, movie_id bigint, num_ratings bigint, rating_sum decimal(22,1)"
 GENRE_PARTIALS = "month date, genre string, total_ratings bigint"
 
 
@@ -80,7 +81,7 @@ def maintain_monthly_movie_stats(stream: DataFrame, movies: DataFrame, out: str)
     def partials(ratings: DataFrame) -> DataFrame:
         monthly = ratings.withColumn("month", month_start("rating_time"))
         counts = reports.per_movie_counts(monthly, ["month"])
-        return counts.join(movies.select(F.col("movie_id").cast("long").alias("movie_id")), "movie_id").select(
+        return counts.join(movies.select(F.col("movie_id").cast("long").alias("movie_id")), "movie_id", "left_semi").select(
             "month", "movie_id", "num_ratings", "rating_sum"
         )
 
@@ -92,8 +93,9 @@ def monthly_movie_stats_result(spark: SparkSession, sink: CommittedBatches) -> D
     parts = sink.read(spark, "partials", MOVIE_PARTIALS)
     return (
         parts.groupBy("month", "movie_id")
-        .agg(F.sum("num_ratings").cast("long").alias("num_ratings"), F.sum("rating_sum").cast(schemas.RATING_SUM).alias("rating_sum"))
+        .agg(F.sum("num_ratings").cast("long").alias("num_ratings"), F.sum("rating_sum").cast("decimal(22,1)").alias("rating_sum"))
         .withColumn("avg_rating", rounded_mean("rating_sum", "num_ratings"))
+        .withColumn("rating_sum", F.col("rating_sum").cast(schemas.RATING_SUM))
     )
 
 
@@ -175,5 +177,4 @@ def ingest_archives(stream: DataFrame, out: str) -> CommittedBatches:
 
 
 STAGED_RATING_ROWS = "path string, user_id int, movie_id int, rating decimal(2,1), rating_timestamp bigint"
-STAGED_MOVIE_ROWS = "path string, movie_id bigint, title string, genres string"
 

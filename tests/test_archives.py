@@ -120,3 +120,19 @@ def test_movie_records(archive_df):
     assert got == expected
     assert (3, 'Say "Hi"\nagain', None) in got
     assert (4, "  padded  ", "(none)") in got
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_blank_rating_lines_are_malformed(spark, end):
+    # Made-up lines with a blank one in the middle.
+    content = _zip([("drop/ratings.csv", end.join(["u,m,r,t", "1,1,4.0,100", "", "2,1,3.0,200", ""]))])
+    drop = spark.createDataFrame([("p", bytearray(content))], "path string, content binary")
+    parsed = csv_fields.parse_rating_lines(csv_fields.rating_lines(archives.rating_chunks(drop))).collect()
+    assert [r.problem is None for r in sorted(parsed, key=lambda r: r.line_no)] == [True, False, True]
+
+
+def test_long_titles_are_kept(spark):
+    title = "x" * 200_000
+    content = _zip([("drop/movies.csv", f"movieId,title,genres\n1,{title},Drama\n")])
+    drop = spark.createDataFrame([("p", bytearray(content))], "path string, content binary")
+    assert archives.movie_records(drop).first()["title"] == title

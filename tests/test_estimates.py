@@ -29,27 +29,30 @@ def test_active_users_within_five_percent(spark, data_dir):
     assert all(abs(est[m] - exact[m]) <= 0.05 * exact[m] for m in exact)
 
 
-def test_heavy_hitters_bounds(known):
+@pytest.fixture(scope="module")
+def catalog(known):
+    return known.select("movie_id").distinct()
+
+
+def test_most_rated_movies_bounds(known, catalog):
     counts = {r.movie_id: r.n for r in known.groupBy(F.col("movie_id").cast("long").alias("movie_id")).agg(F.count("*").alias("n")).collect()}
     n = sum(counts.values())
     share = 0.01
-    got = {r.movie_id: r.approx_count for r in approx.approx_most_rated_movies(known.repartition(5), share).collect()}
+    got = {r.movie_id: r.approx_count for r in approx.approx_most_rated_movies(known.repartition(5), catalog, share).collect()}
     assert {m for m, c in counts.items() if c >= share * n} <= set(got)
-    assert all(counts[m] >= share * n / 2 for m in got)
-    assert all(abs(got[m] - counts[m]) <= 0.001 * n for m in got)
+    assert all(counts[m] == got[m] >= share * n for m in got)
 
 
-def test_heavy_hitters_with_one_hot_key(spark):
+def test_most_rated_movies_with_one_hot_key(spark):
     # Made-up ids: one key holds a third of all rows, the rest are spread thin.
     rows = [(7,)] * 3000 + [(i,) for i in range(6000)]
     df = spark.createDataFrame(rows, "movie_id int").repartition(4)
-    got = {r.movie_id: r.approx_count for r in approx.approx_most_rated_movies(df, 0.01).collect()}
-    assert set(got) == {7}
-    assert abs(got[7] - 3001) <= 9
+    got = {r.movie_id: r.approx_count for r in approx.approx_most_rated_movies(df, df.union(df), 0.01).collect()}
+    assert got == {7: 3001}
 
 
-def test_quantiles_are_occurring_ratings_near_their_rank(known):
-    q = {r.movie_id: r for r in approx.approx_movie_rating_quantiles(known).collect()}
+def test_quantiles_are_occurring_ratings_near_their_rank(known, catalog):
+    q = {r.movie_id: r for r in approx.approx_movie_rating_quantiles(known, catalog).collect()}
     by_movie = {}
     for r in known.select(F.col("movie_id").cast("long").alias("m"), "rating").collect():
         by_movie.setdefault(r.m, []).append(r.rating)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cinestar.operators import clean, model, quality, reports
 from cinestar.plans import report_runs
 from cinestar.sinks import report_files
-from tests.fixture_data import movies_df, ratings_df
+from tests.fixture_data import MOVIES, movies_df, ratings_df
 
 MARCH = (dt.date(2003, 3, 1), dt.date(2003, 4, 1))
 
@@ -164,3 +164,24 @@ def test_top_movies_per_genre_lists_a_movie_once(layers):
     out = reports.top_movies_per_genre(reports.in_window(ratings, *MARCH), movies).collect()
     drama = [r.movie_id for r in out if r.genre == "Drama"]
     assert drama == [1, 3]
+
+
+def test_repeated_movie_ids_fail_or_count_once(spark, tmp_path):
+    from cinestar import jobs
+    from cinestar.operators.quality import KeyViolationError
+
+    ratings_df(spark).write.parquet(str(tmp_path / "ratings.parquet"))
+    movies_df(spark, MOVIES + [(1, "Alpha, again (1994)", "Crime")]).write.parquet(str(tmp_path / "movies.parquet"))
+    for job in (jobs.top_10_movies_by_avg_rating, jobs.genre_rating_counts, jobs.reporting_master, jobs.movie_rating_stats):
+        with pytest.raises(KeyViolationError):
+            job(spark, str(tmp_path)).count()
+    stats = jobs.monthly_movie_stats(spark, str(tmp_path))
+    assert stats.count() == stats.select("month", "movie_id").distinct().count() > 0
+
+
+def test_sums_beyond_a_hundred_billion(spark):
+    from cinestar.functions import rounded_mean
+    from cinestar.functions.ratings import star_total
+
+    total = spark.range(1).selectExpr("explode(array_repeat(cast(99999999999.5 as decimal(12,1)), 4)) as rating").agg(star_total().alias("sum"))
+    assert total.select(rounded_mean("sum", F.lit(10**11))).first()[0] == Decimal("4.00")

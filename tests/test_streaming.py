@@ -1,7 +1,9 @@
 import datetime as dt
 from decimal import Decimal
 
-from cinestar import schemas
+import pytest
+
+from cinestar import jobs, schemas
 from cinestar.operators import clean, monthly
 from cinestar.streaming import jobs as streams
 from cinestar.streaming.batches import CommittedBatches
@@ -59,3 +61,22 @@ def test_late_rows_update_their_month(spark, tmp_path):
     assert _sorted(got) == _sorted(expected)
     jan = [r for r in got.collect() if r.month == dt.date(2003, 1, 1)]
     assert sorted(r.movie_id for r in jan) == [1, 3]
+
+
+@pytest.mark.parametrize("job", [jobs.stream_ratings_ingest, jobs.stream_monthly_movie_stats, jobs.stream_monthly_genre_counts, jobs.stream_late_rating_alerts, jobs.stream_archive_ingest])
+def test_tables_may_be_files_or_folders(spark, data_dir, tmp_path, job):
+    files = f"{data_dir}/sf0.001"
+    for name in ("movies", "ratings", "source_archives", "report_cursor"):
+        spark.read.parquet(f"{files}/{name}.parquet").repartition(2).write.parquet(str(tmp_path / f"in/{name}.parquet"))
+    rows = job(spark, files, out=str(tmp_path / "a")).count()
+    assert rows == job(spark, str(tmp_path / "in"), out=str(tmp_path / "b")).count() > 0
+
+
+def test_part_files_that_land_later_are_read_once(spark, tmp_path):
+    table, out = str(tmp_path / "in/ratings.parquet"), str(tmp_path / "out")
+    ratings_df(spark, RATINGS[:20]).write.parquet(table)
+    first = jobs.stream_ratings_ingest(spark, str(tmp_path / "in"), out=out).count()
+    assert first == jobs.stream_ratings_ingest(spark, str(tmp_path / "in"), out=out).count()
+    ratings_df(spark, RATINGS[20:]).write.mode("append").parquet(table)
+    got = jobs.stream_ratings_ingest(spark, str(tmp_path / "in"), out=out)
+    assert _sorted(got) == _sorted(clean.clean_ratings(ratings_df(spark)))
