@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinestar.llm.components import connected_components
-from cinestar.llm.shingles import Shingler, mix, signature, sketch
+from cinestar.llm.shingles import SKETCH_WORDS, Shingler, mix, signature, sketch
 from cinestar.llm.texts import text_blocks
 from cinestar.session import stored
 
@@ -74,6 +74,17 @@ def light_boundary(costs: pd.DataFrame, percent: int) -> int:
     return boundary
 
 
+def size_has_partner(keys: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For each row, whether another row of its key has a size that allows a link."""
+    order = np.lexsort((sizes, keys))
+    key, size = keys[order], sizes[order]
+    near = (key[1:] == key[:-1]) & (100 * size[:-1] >= percent * size[1:])
+    found = np.zeros(len(keys), bool)
+    found[order[1:]] = near
+    found[order[:-1]] |= near
+    return found
+
+
 def _features(docs: DataFrame, width: int) -> DataFrame:
     """One scan of the texts: a row per document (kind 0: id, size, signature, sketch), the shingles that are
     common in a task's share of the corpus (kind 1) and what small sets meet in lists (kind 2)."""
@@ -168,7 +179,7 @@ def _lists(postings: DataFrame, percent: int) -> DataFrame:
             rows = rows[rows["key"].duplicated(keep=False)]
             smallest = rows.groupby("key", sort=False)["n"].transform("min")
             rows = rows[rows["n"] - rows["pos"] + 1 >= needed_overlap(rows["n"].astype("int64"), smallest, percent)]
-            rows = rows[rows["key"].duplicated(keep=False)]
+            rows = rows[size_has_partner(rows["key"].to_numpy(), rows["n"].to_numpy(np.int64), percent)]
         heads = rows.groupby("key", sort=False)[["sig", "n", "pos"]].transform("first")
         rows = rows.assign(c_sig=heads["sig"], c_n=heads["n"], c_pos=heads["pos"])
         if centre is not None:
@@ -211,9 +222,15 @@ def _may_link(a: str, b: str, percent: int):
 
 
 def _few_differ(a: str, b: str, percent: int):
-    """Whether the sketches allow a link: sets alike enough have few members of their own."""
+    """Whether the sketches allow a link: sets alike enough have few members of their own.
+
+    Compares the highest level that both sketches have.
+    """
     n, m = F.col(f"{a}n").cast("long"), F.col(f"{b}n").cast("long")
-    differ = sum((F.bit_count(F.col(f"{a}sketch")[i].bitwiseXOR(F.col(f"{b}sketch")[i])) for i in range(8)), F.lit(0))
+    end = F.least(F.size(f"{a}sketch"), F.size(f"{b}sketch"))
+    start = ((end - SKETCH_WORDS) / 4).cast("int")  # where the level below ends
+    level = [F.slice(f"{side}sketch", start + 1, end - start) for side in (a, b)]
+    differ = F.aggregate(F.zip_with(*level, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
     return F.lit(100 + percent) * differ <= F.lit(100 - percent) * (n + m)
 
 
@@ -272,7 +289,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     classes = stored(own.where("n_shingles > 0").groupBy("sig").agg(F.min("doc_id").alias("first"), F.max("sketch").alias("sketch")), "equal-sets")
     lists = stored(_lists(_postings(docs, width, percent, common, light_boundary(costs, percent)), percent), "shared-keys")
 
-    near_centre = lists.where("sig <> c_sig").where(_may_link("", "c_", percent)).select(F.col("c_sig").alias("a"), F.col("sig").alias("b")).distinct()
+    sketches = classes.select("sig", "sketch")
+    near_centre = lists.where("sig <> c_sig").where(_may_link("", "c_", percent)).select("sig", "n", "c_sig", "c_n").distinct()
+    near_centre = near_centre.join(sketches, "sig").join(sketches.select(F.col("sig").alias("c_sig"), F.col("sketch").alias("c_sketch")), "c_sig")
+    near_centre = stored(near_centre.where(_few_differ("", "c_", percent)).select(F.col("c_sig").alias("a"), F.col("sig").alias("b")), "near-centres")
     links = stored(_verified(near_centre, docs, classes, width, percent), "links")
     grouped = connected_components(links)
 
@@ -280,7 +300,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     apart = lists.join(grouped.withColumnRenamed("node", "sig"), "sig", "left").select("key", "sig", "n", "pos", F.coalesce("component", "sig").alias("component"), (F.col("sig") == F.col("c_sig")).alias("centre"))
     apart = stored(apart, "apart")
     split = apart.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    apart = stored(apart.where("not centre").join(split, "key").join(classes.select("sig", "sketch"), "sig"), "apart")
+    apart = stored(apart.where("not centre").join(split, "key").join(sketches, "sig"), "apart")
     left, right = (apart.select("key", *[F.col(c).alias(side + c) for c in ("sig", "n", "pos", "component", "sketch")]) for side in ("a_", "b_"))
     crossing = left.join(right, "key").where("a_component < b_component").where(_may_link("a_", "b_", percent) & _few_differ("a_", "b_", percent))
     more = stored(_verified(crossing.select(F.col("a_sig").alias("a"), F.col("b_sig").alias("b")).distinct(), docs, classes, width, percent), "more-links")

@@ -10,6 +10,8 @@ LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 SEPARATES = np.isin(np.arange(256), [32, *range(9, 14)])
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
+#: Numbers in the first level of a sketch; each further level has four times as many.
+SKETCH_WORDS = 8
 BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 64, 256, np.uint64)
 
 
@@ -75,12 +77,20 @@ class Shingler:
 
 
 def sketch(members: np.ndarray) -> np.ndarray:
-    """512 bits, as eight numbers: for each, whether an odd number of members falls on it.
+    """Bits that tell, for each, whether an odd number of members falls on it, as 64-bit numbers.
 
-    Sketches of two sets differ in no more bits than the sets have members of their own.
+    Sketches of two sets differ in no more bits than the sets have members of their own. A sketch has up
+    to three levels of 8, 32 and 128 numbers, one after the other; larger sets have more levels, as few
+    bits cannot tell them apart.
     """
-    odd = np.bincount((members * np.uint64(INVERSE) >> np.uint64(55)).astype(np.int64), minlength=512) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+    spots, levels, words = members * np.uint64(INVERSE), [], SKETCH_WORDS
+    while True:
+        bits = 64 * words
+        odd = np.bincount((spots >> np.uint64(65 - bits.bit_length())).astype(np.int64), minlength=bits) & 1
+        levels.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+        if 5 * bits >= 2 * len(members) or len(levels) == 3:
+            return np.concatenate(levels)
+        words *= 4
 
 
 def signature(members: np.ndarray) -> int:

@@ -1,10 +1,12 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from cinestar.llm import shingle_join
 from cinestar.llm.shingle_join import similar_documents
+from cinestar.llm.shingles import sketch
 
 
 def brute_force(rows, width, percent):
@@ -76,3 +78,36 @@ def test_boundaries_follow_from_cost():
     cheap = pd.DataFrame({"n": [6, 20, 40], "sets": [10, 10, 10], "met": [0.0, 0.0, 0.0]})
     crowded = cheap.assign(met=100.0)
     assert shingle_join.light_boundary(cheap, 85) < shingle_join.light_boundary(crowded, 85) == 40
+
+
+def test_long_texts_of_all_sketch_levels(spark):
+    """Made-up long texts that share passages; some are edited copies just above or below the bound."""
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(2000)]
+    passage, texts = rng.choices(words, k=400), []
+    for size in (900, 1300, 5000, 6000):
+        for _ in range(2):
+            base = rng.choices(words, k=size) + passage
+            texts.append(" ".join(base))
+            for share in (0.01, 0.02, 0.03):
+                edited = [rng.choice(words) if rng.random() < share else w for w in base]
+                texts.append(" ".join(edited[: int(len(edited) * rng.uniform(0.95, 1))]))
+    rows = list(enumerate(texts))
+    got = sorted(map(tuple, similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()), key=str)
+    assert got == brute_force(rows, 4, 85)
+    assert 8 < len({component for _, _, component in got}) < len(rows)
+
+
+def test_sketches_differ_in_no_more_bits_than_the_sets():
+    rng = np.random.default_rng(6)
+    for size, words in ((100, 8), (3000, 40), (30000, 168)):
+        members = np.unique(rng.integers(0, 1 << 64, size, np.uint64))
+        one, other = sketch(members), sketch(members[17:])
+        assert len(one) == words
+        for start, end in ((0, 8), (8, 40), (40, 168)):
+            assert np.bitwise_count((one[start:end] ^ other[start:end]).view(np.uint64)).sum() <= 17
+
+
+def test_sizes_without_a_partner_are_found():
+    keys, sizes = np.array([1, 1, 1, 2, 2, 3]), np.array([100, 50, 85, 10, 8, 10])
+    assert shingle_join.size_has_partner(keys, sizes, 85).tolist() == [True, False, True, False, False, False]
