@@ -233,6 +233,16 @@ select user_id, count(*) as num_ratings, count(distinct movie_id) as distinct_mo
 from cr where user_id is not null group by user_id"""
 )
 
+USER_COHORT_RETENTION_SQL = (
+    _with(*_BASE)
+    + """,
+um as (select distinct user_id, cast(date_trunc('month', rating_time) as date) as month from cr where user_id is not null),
+began as (select user_id, min(month) as cohort_month from um group by user_id),
+sizes as (select cohort_month, count(*) as cohort_size from began group by cohort_month)
+select cohort_month, cast(date_diff('month', cohort_month, month) as int) as months_since, count(*) as active_users, cohort_size
+from um join began using (user_id) join sizes using (cohort_month) group by cohort_month, month, cohort_size"""
+)
+
 WEEKDAY_RATING_PROFILE_SQL = (
     _with(*_BASE)
     + f"""

@@ -656,6 +656,13 @@ def user_engagement_report(spark: SparkSession, root: str) -> DataFrame:
     return engagement.user_engagement(i.ratings(), i.movies())
 
 
+def user_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of the users who began rating in a month still rate in each later month."""
+    from cinestar.operators import engagement
+
+    return engagement.cohort_retention(Inputs(spark, root).ratings())
+
+
 def custom_named_report(
     spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END, out: str | None = None
 ) -> DataFrame:

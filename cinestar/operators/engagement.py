@@ -1,4 +1,4 @@
-"""Monthly user engagement beside the genre trend."""
+"""Monthly user engagement beside the genre trend, and how long users stay."""
 
 from __future__ import annotations
 
@@ -51,3 +51,16 @@ def user_engagement(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         )
     )
     return per_month.join(top, "month", "left")
+
+
+def cohort_retention(ratings: DataFrame) -> DataFrame:
+    """Per month of first rating and later month: how many of the users who began then still rate.
+
+    ``cohort_month, months_since, active_users, cohort_size``. Ratings are reduced to one row per
+    (user, month) first, so what is held per user is bounded by the months of history.
+    """
+    user_months = ratings.where(F.col("user_id").isNotNull()).select("user_id", month_start("rating_time").alias("month")).distinct()
+    began = user_months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+    since = F.months_between("month", "cohort_month").cast("int")
+    active = began.groupBy("cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("active_users"))
+    return active.withColumn("cohort_size", F.max("active_users").over(Window.partitionBy("cohort_month")))
