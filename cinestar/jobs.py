@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cinestar import session
 from cinestar.operators import clean, model, monthly, profiles, quality, reports
+from cinestar.functions.periods import plus_one_month
 from cinestar.functions.ratings import to_date
 from cinestar.plans import report_runs, schedule, warehouse
 from cinestar.sources import tables
@@ -417,18 +418,32 @@ def next_report_window(spark: SparkSession, root: str, now=DEFAULT_NOW) -> DataF
     )
 
 
+def _due_ratings(i: Inputs, store: schedule.CursorStore, now, one_month: bool) -> DataFrame:
+    """Ratings of the next month to report, or of all months due, so that the scan skips earlier history.
+
+    Without a saved cursor the run looks for its first month in all ratings.
+    """
+    cursor = store.get()
+    if cursor is None:
+        return i.ratings()
+    first = schedule.next_month(cursor, now, None)
+    return i.ratings(first, plus_one_month(first) if one_month else schedule.now_month(now))
+
+
 def next_month_report(spark: SparkSession, root: str, now=DEFAULT_NOW, out: str | None = None) -> DataFrame:
     """Scheduled run: next unreported month's four reports, then the cursor moves to it."""
     i = Inputs(spark, root)
     out = _out(spark, "scheduled", out)
-    return report_runs.next_month_report(spark, i.ratings(), i.movies(), _store(spark, root, out), now, out)
+    store = _store(spark, root, out)
+    return report_runs.next_month_report(spark, _due_ratings(i, store, now, True), i.movies(), store, now, out)
 
 
 def cursor_catch_up(spark: SparkSession, root: str, now=DEFAULT_NOW, out: str | None = None) -> DataFrame:
     """Scheduled runs repeated until the cursor reaches the last completed month."""
     i = Inputs(spark, root)
     out = _out(spark, "catch_up", out)
-    return report_runs.catch_up(spark, i.ratings(), i.movies(), _store(spark, root, out), now, out)
+    store = _store(spark, root, out)
+    return report_runs.catch_up(spark, _due_ratings(i, store, now, False), i.movies(), store, now, out)
 
 
 def report_backfill(spark: SparkSession, root: str, now=DEFAULT_NOW, out: str | None = None) -> DataFrame:
