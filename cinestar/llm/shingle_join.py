@@ -296,14 +296,17 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     links = stored(_verified(near_centre, docs, classes, width, percent), "links")
     grouped = connected_components(links)
 
-    # What is still apart under a shared key, compared across components only.
-    apart = lists.join(grouped.withColumnRenamed("node", "sig"), "sig", "left").select("key", "sig", "n", "pos", F.coalesce("component", "sig").alias("component"), (F.col("sig") == F.col("c_sig")).alias("centre"))
-    apart = stored(apart, "apart")
+    # What is still apart under a shared key, compared across components only. Every set has met the
+    # key's centre already, so a key matters only if the others come from several components.
+    apart = lists.where("sig <> c_sig").join(grouped.withColumnRenamed("node", "sig"), "sig", "left")
+    apart = stored(apart.select("key", "sig", "n", "pos", F.coalesce("component", "sig").alias("component")), "apart")
     split = apart.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    apart = stored(apart.where("not centre").join(split, "key").join(sketches, "sig"), "apart")
+    apart = stored(apart.join(split, "key").join(sketches, "sig"), "split-keys")
     left, right = (apart.select("key", *[F.col(c).alias(side + c) for c in ("sig", "n", "pos", "component", "sketch")]) for side in ("a_", "b_"))
     crossing = left.join(right, "key").where("a_component < b_component").where(_may_link("a_", "b_", percent) & _few_differ("a_", "b_", percent))
-    more = stored(_verified(crossing.select(F.col("a_sig").alias("a"), F.col("b_sig").alias("b")).distinct(), docs, classes, width, percent), "more-links")
+    # Stored by itself, the join reads both of its sides from one shuffle.
+    crossing = stored(crossing.select(F.col("a_sig").alias("a"), F.col("b_sig").alias("b")).distinct(), "crossing")
+    more = stored(_verified(crossing, docs, classes, width, percent), "more-links")
     if not more.isEmpty():
         grouped = connected_components(links.union(more))
 
