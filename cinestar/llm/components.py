@@ -13,17 +13,19 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Random contraction: each round every node joins the neighbour, or itself, that comes first in a
     random order, and the links move on to the joined nodes. A constant share of the nodes goes in
-    each round, whatever the graph's shape. Rows with a null end and links from a node to itself
-    are ignored; an empty table gives an empty result.
+    each round, whatever the graph's shape. In the first round every ``b`` joins an ``a`` instead, so
+    that groups whose members are all linked to one centre ``a`` take a single round. Rows with a null
+    end and links from a node to itself are ignored; an empty table gives an empty result.
     """
     links = stored(links.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a <> b").distinct(), "links")
     joined = []
     while not links.isEmpty():
         turn = F.lit(len(joined))
-        both = links.union(links.select("b", "a"))
-        nearest = both.groupBy(F.col("a").alias("node")).agg(F.min(F.struct(F.xxhash64("b", turn).alias("order"), "b")).alias("first"))
-        own = F.struct(F.xxhash64("node", turn).alias("order"), F.col("node").alias("b"))
-        into = stored(nearest.select("node", F.least("first", own)["b"].alias("into")), "joined")
+        itself, away = (0, 0) if joined else (1, 2)
+        both = links.select(F.col("b").alias("node"), F.col("a").alias("to"), F.lit(0).alias("rank")).union(links.select("a", "b", F.lit(away)))
+        nearest = both.groupBy("node").agg(F.min(F.struct("rank", F.xxhash64("to", turn).alias("order"), "to")).alias("first"))
+        own = F.struct(F.lit(itself).alias("rank"), F.xxhash64("node", turn).alias("order"), F.col("node").alias("to"))
+        into = stored(nearest.select("node", F.least("first", own)["to"].alias("into")), "joined")
         joined.append(into)
         moved = links.join(into.select(F.col("node").alias("a"), F.col("into").alias("x")), "a").join(into.select(F.col("node").alias("b"), F.col("into").alias("y")), "b")
         links = stored(moved.where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "links")
