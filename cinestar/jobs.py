@@ -402,9 +402,10 @@ def request_window_resolution(spark: SparkSession, root: str) -> DataFrame:
 def report_request_batch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Serve every stored manual request: its window's four reports, files and rejected ids."""
     i = Inputs(spark, root)
-    return report_runs.request_batch(
-        spark, i.ratings(), i.movies(), tables.report_requests(spark, root), _out(spark, "requests", out)
-    )
+    requests = tables.report_requests(spark, root)
+    # The scan skips what lies before or after all requested windows.
+    start, end = report_runs.resolve_requests(requests).agg(F.min("window_start"), F.max("window_end")).first()
+    return report_runs.request_batch(spark, i.ratings(start, end), i.movies(), requests, _out(spark, "requests", out))
 
 
 def next_report_window(spark: SparkSession, root: str, now=DEFAULT_NOW) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cinestar import schemas
 from cinestar.functions import genre_tokens, rounded_mean
 from cinestar.functions.ratings import epoch_seconds, star_total, time_bounds
+from cinestar.session import stored
 
 TOP_MOVIES = "top_10_movies_by_avg_rating"
 LEAST_MOVIES = "least_10_movies_by_avg_rating"
@@ -78,10 +79,16 @@ def movie_rating_stats(
     ``movies`` (the clean catalog, one row per id) count. Movies with fewer than
     ``min_count`` ratings are dropped.
     """
-    stats = per_movie_counts(ratings, group)
+    return stats_of_counts(per_movie_counts(ratings, group), movies, min_count, group)
+
+
+def stats_of_counts(
+    counts: DataFrame, movies: DataFrame, min_count: int = MIN_COUNT, group: list[str] | None = None
+) -> DataFrame:
+    """``movie_rating_stats`` from the result of ``per_movie_counts``."""
     if min_count > 1:
-        stats = stats.where(F.col("num_ratings") >= min_count)
-    joined = stats.join(_catalog(movies).select("movie_id", "title"), "movie_id")
+        counts = counts.where(F.col("num_ratings") >= min_count)
+    joined = counts.join(_catalog(movies).select("movie_id", "title"), "movie_id")
     cols = list(group or []) + ["movie_id", "title", "num_ratings"]
     return joined.select(*cols, F.col("rating_sum").cast(schemas.RATING_SUM).alias("rating_sum"), rounded_mean("rating_sum", "num_ratings").alias("avg_rating"))
 
@@ -92,8 +99,13 @@ def genre_rating_counts(ratings: DataFrame, movies: DataFrame, group: list[str]
     Per-movie counts are aggregated first and then multiplied out over the
     movie's tokens, which gives the same sums as exploding every rating.
     """
+    return genres_of_counts(per_movie_counts(ratings, group), movies, group)
+
+
+def genres_of_counts(counts: DataFrame, movies: DataFrame, group: list[str] | None = None) -> DataFrame:
+    """``genre_rating_counts`` from the result of ``per_movie_counts``."""
     keys = list(group or [])
-    counts = per_movie_counts(ratings, group).select(*keys, "movie_id", "num_ratings")
+    counts = counts.select(*keys, "movie_id", "num_ratings")
     tokens = _catalog(movies).select("movie_id", F.explode(genre_tokens("genres")).alias("genre"))
     return (
         counts.join(tokens, "movie_id")
@@ -165,11 +177,11 @@ def as_report_rows(report: str, df: DataFrame) -> DataFrame:
 def window_reports(ratings: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
     """The four standard reports over window-cut clean ratings, by report name.
 
-    The two movie reports share one aggregate and the two genre reports
-    another; within one query Spark reuses the identical shuffle exchange.
+    All four read the same stored counts per movie, so the ratings are scanned once.
     """
-    stats = movie_rating_stats(ratings, movies, MIN_COUNT)
-    counts = genre_rating_counts(ratings, movies)
+    per_movie = stored(per_movie_counts(ratings), "movie-counts")
+    stats = stats_of_counts(per_movie, movies, MIN_COUNT)
+    counts = genres_of_counts(per_movie, movies)
     return {
         TOP_MOVIES: movie_report(stats, True),
         LEAST_MOVIES: movie_report(stats, False),
