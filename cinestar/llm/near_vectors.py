@@ -3,7 +3,8 @@
 Each vector is described by the reference points (pivots) nearest to it, in order. Vectors that point
 the same way share most of these, so candidates come from inverted lists, here one for every two
 pivots that a vector has among its nearest, and share at least two. Every candidate pair is then
-compared exactly.
+compared exactly. Pivots keep a distance from each other: if a large group of near copies supplied
+many, its members would have all their nearest among these, in an almost random choice.
 """
 
 from __future__ import annotations
@@ -30,6 +31,28 @@ MOST_PIVOTS = 16_384
 BLOCK_ROWS = 256
 
 
+def spread_pivots(sample: np.ndarray, least_cosine: float) -> np.ndarray:
+    """Unit vectors of ``sample``, without those within one and a half times the linking angle of an earlier one."""
+    unit = sample / np.linalg.norm(sample, axis=-1, keepdims=True) if len(sample) else sample
+    apart = math.cos(min(math.pi, 1.5 * math.acos(max(-1.0, min(1.0, least_cosine)))))
+    kept = np.ones(len(unit), bool)
+    for i in range(len(unit)):
+        if kept[i]:
+            kept[i + 1 :] &= unit[i + 1 :] @ unit[i] < apart
+    return unit[kept]
+
+
+def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Numbers of the ``NEAREST`` pivots of each vector, in ascending order."""
+    return np.sort(np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :NEAREST], axis=1).astype(np.int32)
+
+
+def pivots_for(rows: int) -> int:
+    """How many vectors to draw as pivots for a table of so many distinct ones."""
+    pairs = NEAREST * (NEAREST - 1) / 2
+    return min(MOST_PIVOTS, max(NEAREST + 2, math.ceil(math.sqrt(2 * pairs * rows / LIST_ROWS))))
+
+
 def near_duplicates(embeddings: DataFrame, least_cosine: float = 0.9) -> DataFrame:
     """Groups of vectors linked by a cosine of at least ``least_cosine``, for every row of ``embeddings``.
 
@@ -40,21 +63,17 @@ def near_duplicates(embeddings: DataFrame, least_cosine: float = 0.9) -> DataFra
     """
     good = comparable_vectors(embeddings)
     classes = stored(good.groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")).where("first is not null"), "distinct-vectors")
-    rows = classes.count()
-    pairs = NEAREST * (NEAREST - 1) / 2
-    pivots = sample_vectors(classes, min(MOST_PIVOTS, max(NEAREST + 2, math.ceil(math.sqrt(2 * pairs * rows / LIST_ROWS)))), "pivots")
-    pivots /= np.linalg.norm(pivots, axis=-1, keepdims=True) if len(pivots) else 1
+    pivots = spread_pivots(sample_vectors(classes, pivots_for(classes.count()), "pivots"), least_cosine)
     sent = embeddings.sparkSession.sparkContext.broadcast(pivots)  # at most MOST_PIVOTS rows
 
     @pandas_udf("array<int>")
     def nearest(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            close = matrix(batch) @ sent.value.T
-            yield pd.Series(list(np.sort(np.argsort(-close, axis=1, kind="stable")[:, :NEAREST], axis=1).astype(np.int32)))
+            yield pd.Series(list(nearest_pivots(matrix(batch), sent.value)))
 
     described = classes.withColumn("near", nearest("vector"))
     two = F.expr("flatten(transform(near, (p, i) -> transform(slice(near, i + 2, size(near)), q -> struct(p, q))))")
-    # A table of one or two distinct vectors has too few pivots for pairs.
+    # With a single pivot there are no pairs, and all vectors share one list.
     posted = stored(described.withColumn("key", F.explode(F.when(F.size("near") > 1, two).otherwise(F.expr("array(struct(0 as p, 0 as q))")))).select("key.p", "key.q", "first", "copies", "vector", "near"), "pivot-lists")
     blocks = posted.groupBy("p", "q").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"), F.count("*").alias("listed")).where("listed > 1")
     own = F.pmod(F.xxhash64("first"), "blocks").cast("int")
@@ -83,13 +102,14 @@ def near_duplicates(embeddings: DataFrame, least_cosine: float = 0.9) -> DataFra
                 break
             low = lower
         # A pair in several lists counts in the one of its two smallest shared pivots.
-        near = matrix(rows["near"]).astype(int)
-        a, b = np.nonzero(linked)
-        before = (near[a][:, :, None] == near[b][:, None, :]).any(2) & (near[a] < q)
-        once = before.sum(1) <= 1
-        links = np.bincount(a[once], rows["copies"].to_numpy()[b[once]], len(rows)).astype(np.int64)
         some = linked.any(1)
-        return pd.DataFrame({"first": first[some], "low": low[some], "links": links[some]})
+        near = matrix(rows["near"][some])
+        earlier, place = np.unique(np.where(near < q, near, -1), return_inverse=True)
+        has = np.zeros((len(near), len(earlier)), np.float32)
+        has[np.arange(len(near))[:, None], place.reshape(near.shape)] = earlier[place.reshape(near.shape)] >= 0
+        once = linked[np.ix_(some, some)] & (has @ has.T <= 1)
+        links = np.where(once, rows["copies"].to_numpy()[some], 0).sum(1)
+        return pd.DataFrame({"first": first[some], "low": low[some], "links": links})
 
     found = stored(dealt.groupBy("p", "q", "i", "j").applyInPandas(compare, "first long, low long, links long"), "near-vectors")
     groups = connected_components(found.select(F.col("first").alias("a"), F.col("low").alias("b")))

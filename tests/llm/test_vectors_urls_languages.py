@@ -2,7 +2,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cinestar.llm.language_id import forward_backward, learn_languages, predicted_language
-from cinestar.llm.near_vectors import near_duplicates
+from cinestar.llm.near_vectors import near_duplicates, nearest_pivots, pivots_for, spread_pivots
 from cinestar.llm.nearest_vectors import nearest_vectors
 from cinestar.llm.url_filter import filter_urls, mark_listed
 
@@ -30,6 +30,28 @@ def test_near_duplicates_find_the_links(spark):
     assert near_duplicates(table.where("false")).count() == 0
 
 
+def test_links_within_a_group_of_most_rows(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(6000, 64))
+    x[:5400] = x[0] + 0.2 * rng.normal(size=(5400, 64))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>").repartition(4)
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = int((unit @ unit.T >= 0.9).sum()) - len(x)
+    assert 0.98 * links <= near_duplicates(table).agg(F.sum("n_links")).first()[0] <= links
+
+
+def test_members_of_a_large_group_share_pivots():
+    """Pivots as drawn from 500,000 vectors, a third of them near copies of one."""
+    rng = np.random.default_rng(6)
+    centre = rng.normal(size=64)
+    drawn = rng.normal(size=(pivots_for(500_000), 64))
+    drawn[::3] = centre + 0.2 * rng.normal(size=drawn[::3].shape)
+    pivots = spread_pivots(drawn, 0.9)
+    one, other = (nearest_pivots(centre + 0.2 * rng.normal(size=(2000, 64)), pivots) for _ in range(2))
+    shared = (one[:, :, None] == other[:, None, :]).any(2).sum(1)
+    assert (shared >= 2).mean() >= 0.98
+
+
 def test_nearest_vectors_find_most_neighbours(spark):
     table, x = vectors(spark)
     got = nearest_vectors(table, table.where("vec_id % 20 = 0")).toPandas()
