@@ -114,10 +114,11 @@ class LanguageModel:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def label(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
-        """Language and its share of the words' probabilities, for each text."""
+    def label(self, texts: list[str | None]) -> tuple[list[str], list[float], list[float]]:
+        """For each text its language, that language's share of the words' probabilities, and the mean
+        probability of each word's own likeliest language, which mixed texts can have high as well."""
         readable = [i for i, t in enumerate(texts) if t and LETTER.search(t)] if self.languages else []
-        names, shares = [UNDETERMINED] * len(texts), [0.0] * len(texts)
+        names, shares, certain = [UNDETERMINED] * len(texts), [0.0] * len(texts), [0.0] * len(texts)
         if readable:
             reader = WordReader(self.lexicon)
             reader.read([texts[i].lower().encode("utf-8", "replace") for i in readable])
@@ -131,9 +132,10 @@ class LanguageModel:
             grid[row, place % WINDOW_WORDS], there[row, place % WINDOW_WORDS] = scores, True
             likely = forward_backward(grid, there, self.transitions)[0][row, place % WINDOW_WORDS]
             total = np.stack([np.bincount(reader.text, likely[:, k], len(readable)) for k in range(len(self.languages))], 1)
-            for i, k, share in zip(readable, total.argmax(1).tolist(), (total.max(1) / np.maximum(counts, 1)).tolist()):
-                names[i], shares[i] = self.languages[k], min(1.0, share)
-        return names, shares
+            sure = np.bincount(reader.text, likely.max(1), len(readable))
+            for i, k, share, mean in zip(readable, total.argmax(1).tolist(), *((x / np.maximum(counts, 1)).tolist() for x in (total.max(1), sure))):
+                names[i], shares[i], certain[i] = self.languages[k], min(1.0, share), min(1.0, mean)
+        return names, shares, certain
 
 
 def learn_languages(docs: DataFrame) -> LanguageModel:
@@ -202,23 +204,24 @@ def _fit(reader: WordReader, labels: np.ndarray, k: int, random: np.random.Gener
 
 
 def predicted_language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
-    """A struct of ``lang`` and ``score`` (0 to 1) for the whole text.
+    """A struct of ``lang``, ``score`` and ``certainty`` (0 to 1) for the whole text.
 
-    Texts that are null or have no letter are ``und`` with score 0.
+    The score is the share of ``lang``; the certainty tells how clearly each word belongs to some
+    language, whichever it is. Texts that are null or have no letter are ``und`` with 0 for both.
     """
     sent = spark.sparkContext.broadcast(model)  # its size depends on the number of languages only
 
-    @pandas_udf("lang string, score double")
+    @pandas_udf("lang string, score double, certainty double")
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            names, shares, block, size = [], [], [], 0
+            names, shares, certain, block, size = [], [], [], [], 0
             for text in [*batch, ""]:
                 block.append(text)
                 size += len(text or "")
                 if size > BLOCK_CHARS or len(names) + len(block) > len(batch):
-                    for all_, new in zip((names, shares), sent.value.label(block)):
+                    for all_, new in zip((names, shares, certain), sent.value.label(block)):
                         all_ += new
                     block, size = [], 0
-            yield pd.DataFrame({"lang": names[: len(batch)], "score": shares[: len(batch)]})
+            yield pd.DataFrame({"lang": names[: len(batch)], "score": shares[: len(batch)], "certainty": certain[: len(batch)]})
 
     return label(text)

@@ -13,15 +13,21 @@ from cinestar.llm import language_id, packing, personal_data, shingle_join
 from cinestar.llm.jobs import END_OF_DOCUMENT, table, vocabulary
 from cinestar.session import stored
 
-#: A text is rejected if no language has at least this share of its words.
-LEAST_LANGUAGE_SHARE = 0.4
+#: A text is rejected if its words belong to their likeliest languages with a lower mean probability.
+LEAST_CERTAINTY = 0.4
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops texts without letters and those in no language that the labelled documents teach."""
-    found = language_id.predicted_language(spark, language_id.learn_languages(docs), F.col("text"))
+    """Drops texts without letters and those in no language that the labelled documents teach.
+
+    Texts that mix such languages stay. If no document is labelled, all texts with letters do.
+    """
+    model = language_id.learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.predicted_language(spark, model, F.col("text"))
     judged = docs.withColumn("_found", found)
-    return judged.where((F.col("_found.lang") != language_id.UNDETERMINED) & (F.col("_found.score") >= LEAST_LANGUAGE_SHARE)).select(*docs.columns)
+    return judged.where((F.col("_found.lang") != language_id.UNDETERMINED) & (F.col("_found.certainty") >= LEAST_CERTAINTY)).select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

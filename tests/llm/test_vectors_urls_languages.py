@@ -1,6 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cinestar.llm.language_id import forward_backward, learn_languages, predicted_language
 from cinestar.llm.near_vectors import near_duplicates, nearest_pivots, pivots_for, spread_pivots
 from cinestar.llm.nearest_vectors import nearest_vectors
@@ -95,6 +96,18 @@ def test_languages_on_held_out_texts(spark, data_dir):
     assert odd.select(predicted_language(spark, nothing, F.col("text")).alias("p")).where("p.lang <> 'und'").count() == 0
 
 
+def test_mixed_and_unlabelled_texts_are_readable(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    texts = docs.where("size(split(text, ' ')) >= 40").groupBy("lang").agg(F.min("text").alias("text")).where("lang is not null").orderBy("lang").collect()
+    # Made up for the test: a text with as many words of each language.
+    mixed = " ".join(" ".join(r["text"].split(" ")[:40]) for r in texts)
+    odd = spark.createDataFrame([(-1, mixed, None), (-2, "12 !", None), (-3, None, None)], docs.schema)
+    kept = corpus_pipeline.keep_readable(spark, docs.union(odd), "")
+    assert len(texts) >= 3 and [r["doc_id"] for r in kept.where("doc_id < 0").collect()] == [-1]
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string")).union(odd)
+    assert corpus_pipeline.keep_readable(spark, unlabelled, "").count() == docs.where("text rlike '[a-zA-Z]'").count() + 1
+
+
 def test_forward_backward_equals_summing_all_paths():
     rng = np.random.default_rng(1)
     scores, moves = rng.normal(size=(1, 3, 2)), rng.normal(size=(2, 2))
