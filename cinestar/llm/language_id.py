@@ -141,13 +141,16 @@ class LanguageModel:
 def learn_languages(docs: DataFrame) -> LanguageModel:
     """A model from ``text`` and ``lang`` of ``docs``; rows where either is null are left out.
 
-    Learns from at most ``TEXTS_PER_LANGUAGE`` texts of each language, chosen by a hash of the text, and
+    Learns from at most ``TEXTS_PER_LANGUAGE`` distinct texts of each language, chosen by a hash of the text, and
     from sequences that switch between two texts halfway. Without any labelled text the model knows
     no language.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    chosen = docs.select("lang", "text").where("lang is not null and text is not null").withColumn("place", F.row_number().over(order)).where(F.col("place") <= TEXTS_PER_LANGUAGE)
-    rows = [(r["lang"], r["text"]) for r in chosen.orderBy("lang", "place").toLocalIterator() if LETTER.search(r["text"])]
+    labelled = docs.select("lang", "text", F.xxhash64("text").alias("hash")).where("lang is not null and text is not null")
+    # Copies go by their hashes first, so that only the chosen texts are moved.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = labelled.select("lang", "hash").distinct().withColumn("place", place).where(F.col("place") <= TEXTS_PER_LANGUAGE)
+    texts = labelled.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "place", "text").distinct()
+    rows = [(r["lang"], r["text"]) for r in texts.orderBy("lang", "place", "text").toLocalIterator() if LETTER.search(r["text"])]
     languages = sorted({lang for lang, _ in rows})
     if not rows:
         return LanguageModel([], np.empty(0, np.uint64), np.zeros((1 << GRAM_BITS, 0)), np.zeros((0, 0)))

@@ -108,6 +108,14 @@ def test_mixed_and_unlabelled_texts_are_readable(spark, data_dir):
     assert corpus_pipeline.keep_readable(spark, unlabelled, "").count() == docs.where("text rlike '[a-zA-Z]'").count() + 1
 
 
+def test_copies_do_not_change_what_is_learned(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("lang", "text").where("lang is not null and text is not null")
+    first = docs.orderBy(F.xxhash64("text")).limit(1)
+    copied = docs.union(first.crossJoin(spark.range(500)).select("lang", "text"))
+    once, often = learn_languages(docs), learn_languages(copied)
+    assert once.languages == often.languages and np.array_equal(once.lexicon, often.lexicon) and np.array_equal(once.weights, often.weights)
+
+
 def test_forward_backward_equals_summing_all_paths():
     rng = np.random.default_rng(1)
     scores, moves = rng.normal(size=(1, 3, 2)), rng.normal(size=(2, 2))
