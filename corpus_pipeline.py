@@ -33,15 +33,19 @@ def keep_readable(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps the first document of each group that shares 80 % of its five-word shingles.
 
-    A document without an id stays if no other has its text; of repeated ids one row stays.
+    The first is the one with the smallest id; documents without an id come last. Rows are told apart by
+    id and text together, so different texts under one id, or under none, are judged each by itself.
     """
-    groups = stored(shingle_join.similar_documents(docs), "groups")
-    kept = groups.where("doc_id <=> component_id").groupBy("doc_id").agg(F.count("*").alias("_rows"))
-    kept = stored(kept.select(F.col("doc_id").alias("_id"), "_rows"), "kept")
+    key = F.xxhash64("doc_id", "text")
+    groups = stored(shingle_join.similar_documents(docs.select(key.alias("doc_id"), "text")), "groups")
+    rows = groups.groupBy(F.col("doc_id").alias("_key")).agg(F.min("component_id").alias("_group"), F.count("*").alias("_rows"))
+    ids = docs.select(key.alias("_key"), "doc_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key", "_rows")).alias("first")
+    kept = stored(rows.join(ids, "_key").groupBy("_group").agg(first).select("first._key", "first._rows"), "kept")
     kept = F.broadcast(kept) if kept.count() <= shingle_join.BROADCAST_ROWS else kept
-    found = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")))
-    once = found.where("_rows = 1 or doc_id is null").select(*docs.columns)
-    return once.union(found.where("_rows > 1 and doc_id is not null").select(*docs.columns).dropDuplicates(["doc_id"]))
+    found = docs.withColumn("_key", key).join(kept, "_key")
+    once = found.where("_rows = 1").select(*docs.columns)
+    return once.union(found.where("_rows > 1").dropDuplicates(["_key"]).select(*docs.columns))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

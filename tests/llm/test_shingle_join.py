@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from cinestar.llm import shingle_join
 from cinestar.llm.shingle_join import similar_documents
 from cinestar.llm.shingles import sketch
@@ -111,3 +112,11 @@ def test_sketches_differ_in_no_more_bits_than_the_sets():
 def test_sizes_without_a_partner_are_found():
     keys, sizes = np.array([1, 1, 1, 2, 2, 3]), np.array([100, 50, 85, 10, 8, 10])
     assert shingle_join.size_has_partner(keys, sizes, 85).tolist() == [True, False, True, False, False, False]
+
+
+def test_one_of_each_text_stays_whatever_its_id(spark):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(12)) for name in "abcd")
+    rows = [(1, a), (1, b), (2, a), (3, c), (3, c), (None, c), (None, d), (None, d), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == [(a, 1), (b, 1), (c, 3), (d, None)]
