@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinestar.llm import language_id, near_vectors, nearest_vectors, packing, personal_data, piece_codec, shingle_join, token_counts, token_files, url_filter
+from cinestar.llm import language_id, near_vectors, nearest_vectors, packing, personal_data, piece_codec, shingle_join, token_counts, token_files, toxicity, url_filter
 from cinestar.session import run_dir
 
 #: Rules for hosts and paths that come before the block list.
@@ -81,3 +81,13 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Where every document holds personal data."""
     return personal_data.span_report(table(spark, root, "documents"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic every document is, learned from four fifths of them."""
+    docs = table(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    model = toxicity.learn_toxicity(docs.where(~held_out), table(spark, root, "labels").where(~held_out))
+    score = toxicity.toxicity(spark, model, F.col("text"))
+    found = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return found.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
