@@ -156,13 +156,18 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
             lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(feature.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([part["toxic"], lists], ["toxic", "features"])
 
-    rows = texts.mapInArrow(read, "toxic boolean, features array<int>").toPandas()
-    held = {t: [np.asarray(f, np.int64) for f in rows["features"][rows["toxic"] == t]] for t in (True, False)}
-    often = {t: np.bincount(np.concatenate(held[t]), minlength=len(known)) / len(held[t]) for t in held}
-    useful = np.flatnonzero(often[True] > LEAST_LIFT * often[False])
+    rows = stored(texts.mapInArrow(read, "toxic boolean, features array<int>"), "toxicity-features")
+    sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    lift = F.count_if("toxic") / sizes[True] > LEAST_LIFT * F.count_if(~F.col("toxic")) / sizes[False]
+    useful = rows.select("toxic", F.explode("features").alias("feature")).groupBy("feature").agg(lift.alias("useful"))
+    useful = sorted(r["feature"] for r in useful.where("useful").collect())
+    # Only what the classifier uses leaves the tasks.
+    few = rows.select("toxic", F.array_intersect("features", F.lit(useful).cast("array<int>")).alias("features"))
     place = np.full(len(known), -1)
     place[useful] = np.arange(len(useful))
-    kept = {t: [place[f][place[f] >= 0] for f in held[t]] for t in held}
+    kept: dict[bool, list[np.ndarray]] = {True: [], False: []}
+    for r in few.toLocalIterator():
+        kept[r["toxic"]].append(place[np.array(r["features"], int)])
     return ToxicityModel(known[useful], *fit(kept[True], kept[False], len(useful), share))
 
 
