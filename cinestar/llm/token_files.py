@@ -52,12 +52,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
                 out = {k: target.open_output_stream(f"{at}.{k}") for k in ("ids", "offsets", "docs")}
                 n_docs = n_tokens = 0
                 first = part["doc_id"][0].as_py()
-            coded = encoder.encode(texts)
-            out["ids"].write(np.frombuffer(b"".join(coded), "<u4").astype(f"<u{width}").tobytes())
-            starts = n_tokens + np.cumsum([0] + [len(c) // 4 for c in coded])
+            ids, counts = encoder.encode_flat(texts)
+            out["ids"].write(ids.astype(f"<u{width}").tobytes())
+            starts = n_tokens + np.r_[0, np.cumsum(counts)]
             out["offsets"].write(starts[:-1].astype("<i8").tobytes())
             out["docs"].write(pc.fill_null(part["doc_id"], NO_ID).to_numpy(zero_copy_only=False).astype("<i8").tobytes())
-            n_docs, n_tokens = n_docs + len(coded), int(starts[-1])
+            n_docs, n_tokens = n_docs + len(texts), int(starts[-1])
         if encoder is not None:
             out["offsets"].write(np.array([n_tokens], "<i8").tobytes())
             for stream in out.values():

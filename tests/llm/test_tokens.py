@@ -12,13 +12,16 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from cinestar.llm.piece_codec import PieceCodec, digests, encode_and_decode
 from cinestar.llm.token_counts import UnigramCounter, ranked_vocabulary, token_counts
 from cinestar.llm.token_files import read_token_files, write_token_files
-from cinestar.llm.token_ids import ByteLevelEncoder, IdEncoder
+from cinestar.llm.token_ids import ByteLevelEncoder, EndMarkedEncoder, IdEncoder
 
 # Made-up strings of odd characters, and repeated parts that make merges overlap.
 ODD = ["", " ", "  ", " a", "a ", "a" * 500, "ab" * 300, "ttthhheee" * 50, "<|endoftext|> x<|endoftext|>", " \n x \n "]
 ODD += ["".join(random.Random(i).choices("ab ab  \n\t'’sé▁ñ漢字😀.,!12-_tthheeinin ́\xa0\x1c\x85", k=i % 60)) for i in range(1500)]
 
 
+ODD += [word + marks for word in ("Straße", "ÉTÉ", "niño", "e\u0301t", "Öl", "ΟΔΟΣ", "İ") for marks in ("", ".", "***", "###.", "'s", "%%%%%")]
+
+
 def test_pieces_equal_the_library(tokenizers):
     path = os.path.join(tokenizers, "piece_bpe_32k.model")
     codec, library = PieceCodec(path), SentencePieceProcessor(model_file=path)
@@ -27,7 +30,7 @@ def test_pieces_equal_the_library(tokenizers):
     assert [codec.decode(i) for i in ids] == [library.decode(i) for i in ids]
 
 
-@pytest.mark.parametrize("name, kind", [("word_bpe_49k.json", IdEncoder), ("byte_bpe_50k.json", IdEncoder), ("byte_bpe_50k.json", ByteLevelEncoder)])
+@pytest.mark.parametrize("name, kind", [("word_bpe_49k.json", IdEncoder), ("byte_bpe_50k.json", IdEncoder), ("byte_bpe_50k.json", ByteLevelEncoder), ("word_bpe_49k.json", EndMarkedEncoder)])
 def test_ids_equal_the_library(tokenizers, name, kind):
     path = os.path.join(tokenizers, name)
     library = Tokenizer.from_file(path)
