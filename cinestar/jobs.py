@@ -2,9 +2,10 @@
 
 ``root`` holds ``movies``, ``ratings``, ``source_archives``, ``report_requests``
 and ``report_cursor`` as ``{root}/{name}.parquet``. Jobs that write (tables,
-report files, cursor state) write into a fresh run folder under the session's
-shared checkpoint folder unless an output folder is given. Window and clock
-parameters have fixed defaults so repeated runs give the same answer.
+report files, cursor state) keep a folder of their own for each ``root`` under the
+session's shared checkpoint folder, unless an output folder is given; a later run
+replaces what an earlier one wrote and goes on from its cursor. Window and clock
+parameters have fixed defaults.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from cinestar import session
 from cinestar.operators import clean, model, monthly, profiles, quality, reports
 from cinestar.functions.periods import plus_one_month
 from cinestar.functions.ratings import to_date
-from cinestar.plans import report_runs, schedule, warehouse
+from cinestar.plans import named_reports, report_runs, schedule, warehouse
+from cinestar.sinks.tables import replace_table, write_month_layout, write_table
 from cinestar.sources import tables
 
 # Default report window (a full year) and reporting clock for the month-walking
@@ -28,6 +30,10 @@ DEFAULT_END = dt.date(2016, 1, 1)
 DEFAULT_NOW = dt.datetime(2024, 1, 15, tzinfo=dt.timezone.utc)
 
 
+def _out(spark: SparkSession, root: str, name: str, out: str | None) -> str:
+    return out or session.home_dir(spark, root, name)
+
+
 class Inputs:
     """Clean layers computed straight from the raw tables of ``root``.
 
@@ -62,14 +68,33 @@ class Inputs:
         return clean.clean_ratings(self.staged_ratings(start, end))
 
 
-def clean_movies(spark: SparkSession, root: str) -> DataFrame:
-    """Clean catalog: rows with an id and title, titles trimmed of spaces; fails on a shared id."""
-    return Inputs(spark, root).movies(checked=True)
+def clean_movies(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Clean catalog: rows with an id and title, titles trimmed of spaces; fails on a shared id.
+
+    Written to ``clean_movies`` in place of the last one.
+    """
+    movies = Inputs(spark, root).movies(checked=True)
+    return replace_table(spark, f"{_out(spark, root, 'clean', out)}/clean_movies", lambda path: write_table(movies, path))
+
+
+def clean_ratings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Clean ratings: valid star value and time, epoch seconds as a timestamp.
+
+    Written to ``clean_ratings`` in place of the last one, by month and movie.
+    """
+    ratings = Inputs(spark, root).ratings()
+    written = replace_table(spark, f"{_out(spark, root, 'clean', out)}/clean_ratings", lambda path: write_month_layout(ratings, path))
+    return written.drop("rating_month")
 
 
-def clean_ratings(spark: SparkSession, root: str) -> DataFrame:
-    """Clean ratings: valid star value and time, epoch seconds as a timestamp."""
-    return Inputs(spark, root).ratings()
+def published_warehouse(spark: SparkSession, root: str, out: str | None = None) -> warehouse.Warehouse:
+    """The warehouse of the tables in ``root``, built first if there is none or its input files have changed."""
+    wh = warehouse.Warehouse(spark, _out(spark, root, "warehouse", out))
+    i = Inputs(spark, root)
+    source = warehouse.input_fingerprint(*[spark.read.parquet(tables.table_path(root, t)) for t in ("movies", "ratings")])
+    if wh.built_from() != source:
+        warehouse.refresh_warehouse(spark, i.staged_movies(), i.staged_ratings(), wh.root, source)
+    return wh
 
 
 def top_10_movies_by_avg_rating(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
@@ -127,14 +152,13 @@ def top_movies_per_genre(
 
 def _fact_layout(i: Inputs) -> DataFrame:
     """Build the fact from the clean ratings, store it by month, and read it back (with ``rating_month``)."""
-    from cinestar.sinks.tables import write_month_layout
-
-    out = session.run_dir(i.spark, "fact") + "/fact_ratings"
     fact = model.fact_ratings(i.ratings())
-    write_month_layout(fact, out, tie_cols=["rating_id"])
-    stored = i.spark.read.parquet(out)
-    quality.require_key(stored.select("rating_id"), ["rating_id"], "fact_ratings")
-    return stored
+
+    def write(path: str) -> None:
+        write_month_layout(fact, path, tie_cols=["rating_id"])
+        quality.require_dense_ids(i.spark.read.parquet(path), "rating_id", "fact_ratings")
+
+    return replace_table(i.spark, session.home_dir(i.spark, i.root, "star") + "/fact_ratings", write)
 
 
 def dim_movie(spark: SparkSession, root: str) -> DataFrame:
@@ -167,13 +191,10 @@ def fact_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 def reporting_master(spark: SparkSession, root: str) -> DataFrame:
     """Flat reporting table: fact ratings of known movies with title, genres and release year."""
-    from cinestar.sinks.tables import write_month_layout
-
     i = Inputs(spark, root)
     master = model.reporting_master(model.fact_ratings(i.ratings()), i.movies())
-    out = session.run_dir(spark, "reporting_master") + "/reporting_master"
-    write_month_layout(master, out, tie_cols=["rating_id"])
-    return spark.read.parquet(out).drop("rating_month").select(
+    written = replace_table(spark, session.home_dir(spark, root, "star") + "/reporting_master", lambda path: write_month_layout(master, path, tie_cols=["rating_id"]))
+    return written.select(
         "rating_id", "user_id", "rating", "rating_time", "movie_id", "title", "genres", "release_year"
     )
 
@@ -224,9 +245,8 @@ def fact_month_layout(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_window_scan(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """Fact rows of ``[start, end)``, reading only the stored months the window overlaps."""
-    stored = _fact_layout(Inputs(spark, root))
-    return reports.in_window(stored, start, end).select("rating_id", "user_id", "movie_id", "rating", "rating_time")
+    """Fact rows of ``[start, end)`` of the published warehouse, reading only the months the window overlaps."""
+    return reports.in_window(published_warehouse(spark, root).fact(), start, end).select("rating_id", "user_id", "movie_id", "rating", "rating_time")
 
 
 def earliest_rating(spark: SparkSession, root: str) -> DataFrame:
@@ -329,11 +349,8 @@ def genre_catalog_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def rejected_ratings_audit(spark: SparkSession, root: str) -> DataFrame:
     """Staged ratings that cleaning drops, with the first rule each breaks; stored beside the clean table."""
-    from cinestar.sinks.tables import write_table
-
-    out = session.run_dir(spark, "rejected_ratings") + "/rejected_ratings"
-    write_table(clean.rejected_ratings(Inputs(spark, root).staged_ratings()), out)
-    return spark.read.parquet(out)
+    rejected = clean.rejected_ratings(Inputs(spark, root).staged_ratings())
+    return replace_table(spark, session.home_dir(spark, root, "clean") + "/rejected_ratings", lambda path: write_table(rejected, path))
 
 
 def rejected_movies_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -346,15 +363,21 @@ def rejected_movies_audit(spark: SparkSession, root: str) -> DataFrame:
 def warehouse_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Rebuild and publish the whole warehouse from the movie and rating tables; row count per table."""
     i = Inputs(spark, root)
-    out = out or session.run_dir(spark, "warehouse")
-    return warehouse.refresh_warehouse(spark, i.staged_movies(), i.staged_ratings(), out)
+    source = warehouse.input_fingerprint(*[spark.read.parquet(tables.table_path(root, t)) for t in ("movies", "ratings")])
+    return warehouse.refresh_warehouse(spark, i.staged_movies(), i.staged_ratings(), _out(spark, root, "warehouse", out), source)
 
 
-# ------------------------------------------------------------- report runs
+def movie_rating_history(spark: SparkSession, root: str, movie_id: int = 40) -> DataFrame:
+    """Every rating that one movie received, from the published reporting table.
+
+    Its files are sorted by movie within each month and carry Bloom filters on the id, so a lookup skips
+    nearly all data of other movies.
+    """
+    master = published_warehouse(spark, root).table("reporting_master")
+    return master.where(F.col("movie_id") == movie_id).select("movie_id", "title", "user_id", "rating", "rating_time")
 
-def _out(spark: SparkSession, name: str, out: str | None) -> str:
-    return out or session.run_dir(spark, name)
 
+# ------------------------------------------------------------- report runs
 
 def _store(spark: SparkSession, root: str, out_dir: str) -> schedule.CursorStore:
     """Cursor state of a run folder, seeded from the root's ``report_cursor`` table on first use."""
@@ -364,12 +387,12 @@ def _store(spark: SparkSession, root: str, out_dir: str) -> schedule.CursorStore
 
 
 def monthly_report_run(
-    spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END, out: str | None = None
+    spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END, out: str | None = None, added=()
 ) -> DataFrame:
-    """The four reports on ``[start, end)`` as rows, written as four CSV files."""
+    """The four reports on ``[start, end)`` as rows, written as CSV files together with ``added`` ones."""
     i = Inputs(spark, root)
     start, end = to_date(start), to_date(end)
-    rows, _ = report_runs.run_window(spark, i.ratings(start, end), i.movies(), start, end, _out(spark, "reports", out))
+    rows, _ = report_runs.run_window(spark, i.ratings(start, end), i.movies(), start, end, _out(spark, root, "reports", out), added)
     return rows
 
 
@@ -379,17 +402,17 @@ def report_csv_export(
     """The four report files of ``[start, end)``: name, row count and exact text."""
     i = Inputs(spark, root)
     start, end = to_date(start), to_date(end)
-    return report_runs.export_window(i.ratings(start, end), i.movies(), start, end, _out(spark, "reports", out))
+    return report_runs.export_window(i.ratings(start, end), i.movies(), start, end, _out(spark, root, "reports", out))
 
 
 def manual_report_range(
-    spark: SparkSession, root: str, start_text: str = "2015-01", end_text: str | None = None, out: str | None = None
+    spark: SparkSession, root: str, start_text: str = "2015-01", end_text: str | None = None, out: str | None = None, added=()
 ) -> DataFrame:
     """Manual trigger: reports for a start text and optional end text; the cursor is untouched."""
     i = Inputs(spark, root)
     start, end = report_runs.resolve_period(start_text, end_text)
     return report_runs.manual_range(
-        spark, i.ratings(start, end), i.movies(), start_text, end_text, _out(spark, "manual", out)
+        spark, i.ratings(start, end), i.movies(), start_text, end_text, _out(spark, root, "manual", out), added
     )
 
 
@@ -405,7 +428,7 @@ def report_request_batch(spark: SparkSession, root: str, out: str | None = None)
     requests = tables.report_requests(spark, root)
     # The scan skips what lies before or after all requested windows.
     start, end = report_runs.resolve_requests(requests).agg(F.min("window_start"), F.max("window_end")).first()
-    return report_runs.request_batch(spark, i.ratings(start, end), i.movies(), requests, _out(spark, "requests", out))
+    return report_runs.request_batch(spark, i.ratings(start, end), i.movies(), requests, _out(spark, root, "requests", out))
 
 
 def next_report_window(spark: SparkSession, root: str, now=DEFAULT_NOW) -> DataFrame:
@@ -431,27 +454,44 @@ def _due_ratings(i: Inputs, store: schedule.CursorStore, now, one_month: bool) -
     return i.ratings(first, plus_one_month(first) if one_month else schedule.now_month(now))
 
 
-def next_month_report(spark: SparkSession, root: str, now=DEFAULT_NOW, out: str | None = None) -> DataFrame:
+def next_month_report(spark: SparkSession, root: str, now=DEFAULT_NOW, out: str | None = None, added=()) -> DataFrame:
     """Scheduled run: next unreported month's four reports, then the cursor moves to it."""
     i = Inputs(spark, root)
-    out = _out(spark, "scheduled", out)
+    out = _out(spark, root, "scheduled", out)
     store = _store(spark, root, out)
-    return report_runs.next_month_report(spark, _due_ratings(i, store, now, True), i.movies(), store, now, out)
+    return report_runs.next_month_report(spark, _due_ratings(i, store, now, True), i.movies(), store, now, out, added)
 
 
-def cursor_catch_up(spark: SparkSession, root: str, now=DEFAULT_NOW, out: str | None = None) -> DataFrame:
+def cursor_catch_up(spark: SparkSession, root: str, now=DEFAULT_NOW, out: str | None = None, added=()) -> DataFrame:
     """Scheduled runs repeated until the cursor reaches the last completed month."""
     i = Inputs(spark, root)
-    out = _out(spark, "catch_up", out)
+    out = _out(spark, root, "catch_up", out)
     store = _store(spark, root, out)
-    return report_runs.catch_up(spark, _due_ratings(i, store, now, False), i.movies(), store, now, out)
+    return report_runs.catch_up(spark, _due_ratings(i, store, now, False), i.movies(), store, now, out, added)
 
 
 def report_backfill(spark: SparkSession, root: str, now=DEFAULT_NOW, out: str | None = None) -> DataFrame:
     """All four reports for every completed month of history, in one pass; cursor left at the last month."""
     i = Inputs(spark, root)
-    out = _out(spark, "backfill", out)
-    return report_runs.backfill(spark, i.ratings(), i.movies(), now, out, _store(spark, root, out))
+    out = _out(spark, root, "backfill", out)
+    return report_runs.backfill(spark, i.ratings(), i.movies(), now, out, _store(spark, root, out))[0]
+
+
+def monthly_report_files(spark: SparkSession, root: str, now=DEFAULT_NOW, out: str | None = None) -> DataFrame:
+    """Every file that a backfill of the monthly reports has written, with its size and rows."""
+    i = Inputs(spark, root)
+    _, _, written = report_runs.backfill(spark, i.ratings(), i.movies(), now, _out(spark, root, "report_files", out))
+    return written.withColumnRenamed("window_start", "report_month")
+
+
+def report_set_backfill(
+    spark: SparkSession, root: str, now=DEFAULT_NOW, added=(named_reports.RATINGS_BY_STAR,), out: str | None = None
+) -> DataFrame:
+    """The lines of all reports, those that users added included, for every completed month."""
+    i = Inputs(spark, root)
+    wh = published_warehouse(spark, root)
+    _, lines, _ = report_runs.backfill(spark, wh.fact(), wh.movies(), now, _out(spark, i.root, "report_set", out), added=added)
+    return lines.withColumnRenamed("window_start", "report_month")
 
 
 def backfill_movie_reports(spark: SparkSession, root: str, now=DEFAULT_NOW) -> DataFrame:
@@ -475,25 +515,6 @@ def backfill_genre_reports(spark: SparkSession, root: str, now=DEFAULT_NOW) -> D
 
 # -------------------------------------------------------------- deliveries
 
-class MalformedRatingsError(ValueError):
-    """A selected ratings.csv holds a line that does not parse; nothing is loaded."""
-
-
-def _parsed_rating_lines(spark: SparkSession, archives: DataFrame) -> DataFrame:
-    from cinestar.sources import archives as arch
-    from cinestar.sources import csv_fields
-
-    return csv_fields.parse_rating_lines(csv_fields.rating_lines(arch.rating_chunks(archives)))
-
-
-def require_wellformed(parsed: DataFrame) -> None:
-    """Fail on the first malformed rating line (smallest archive path and line number)."""
-    bad = parsed.where(F.col("problem").isNotNull()).orderBy("path", "line_no").limit(1).collect()
-    if bad:
-        r = bad[0]
-        raise MalformedRatingsError(f"{r['path']} line {r['line_no'] + 1}: {r['problem']}")
-
-
 def archive_member_scan(spark: SparkSession, root: str) -> DataFrame:
     """Movie and rating files inside each zipped delivery, marking the ones a load takes."""
     from cinestar.sources import archives as arch
@@ -517,30 +538,41 @@ def ratings_csv_scan(spark: SparkSession, root: str) -> DataFrame:
     A malformed line anywhere fails the job. The parsed lines are stored once
     and both the check and the result read the stored copy.
     """
-    from cinestar.sinks.tables import write_table
+    from cinestar.plans.deliveries import staged_archives
 
     session.configure(spark)
-    parsed = _parsed_rating_lines(spark, tables.source_archives(spark, root))
-    out = session.run_dir(spark, "ratings_csv") + "/parsed"
-    write_table(parsed, out)
-    stored = spark.read.parquet(out)
-    require_wellformed(stored)
-    return stored.select("path", "user_id", "movie_id", "rating", "rating_timestamp")
+    _, ratings = staged_archives(tables.source_archives(spark, root))
+    return ratings.select(F.col("delivery").alias("path"), "user_id", "movie_id", "rating", "rating_timestamp")
 
 
 def archive_warehouse_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Rebuild the warehouse from zipped deliveries: select, parse with fixed schemas, then refresh."""
-    from cinestar.sinks.tables import write_table
+    from cinestar.plans.deliveries import staged_archives
 
     session.configure(spark)
-    archives = tables.source_archives(spark, root)
-    out = out or session.run_dir(spark, "archive_warehouse")
-    write_table(_parsed_rating_lines(spark, archives), f"{out}/parsed_ratings")
-    parsed = spark.read.parquet(f"{out}/parsed_ratings")
-    require_wellformed(parsed)
-    staged_ratings = parsed.select("user_id", "movie_id", "rating", "rating_timestamp")
-    staged_movies = movies_csv_scan(spark, root).drop("path")
-    return warehouse.refresh_warehouse(spark, staged_movies, staged_ratings, f"{out}/warehouse")
+    movies, ratings = staged_archives(tables.source_archives(spark, root))
+    return warehouse.refresh_warehouse(spark, movies, ratings, _out(spark, root, "archive_warehouse", out))
+
+
+def delivery_report_refresh(spark: SparkSession, root: str, now=DEFAULT_NOW, out: str | None = None) -> DataFrame:
+    """Add new archives to a warehouse of its own and report again on every completed month that archives changed."""
+    from cinestar.plans import deliveries
+
+    wh = published_warehouse(spark, root, _out(spark, root, "delivered_warehouse", out))
+    deliveries.add_deliveries(wh, tables.source_archives(spark, root))
+    months = session.stored(deliveries.changed_months(wh, schedule.now_month(now)), "changed-months")
+    ratings = wh.fact().join(F.broadcast(months.select(F.col("window_start").alias("rating_month"))), "rating_month", "left_semi")
+    rows, _, _ = report_runs.monthly_runs(ratings, wh.movies(), months, f"{wh.root}/reports")
+    return rows
+
+
+def csv_warehouse_refresh(spark: SparkSession, movies_path: str, ratings_path: str, out: str) -> DataFrame:
+    """Rebuild the warehouse in ``out`` from plain CSV files of any size; return the flat reporting table."""
+    from cinestar.sources import plain_csv
+
+    session.configure(spark)
+    warehouse.refresh_warehouse(spark, plain_csv.movies(spark, movies_path), plain_csv.ratings(spark, ratings_path), out)
+    return warehouse.Warehouse(spark, out).table("reporting_master").drop("rating_id", "rating_month")
 
 
 # ---------------------------------------------------------------- streams
@@ -551,7 +583,7 @@ def stream_ratings_ingest(spark: SparkSession, root: str, out: str | None = None
     from cinestar.streaming import jobs as streams
 
     session.configure(spark)
-    out = _out(spark, "stream_ratings", out)
+    out = _out(spark, root, "stream_ratings", out)
     stream = streams.file_stream(spark, f"{root}/ratings[.]parquet", schemas.STAGING_RATINGS)
     return streams.ingest_ratings(stream, out).read(spark, "fact", schemas.CLEAN_RATINGS)
 
@@ -562,7 +594,7 @@ def stream_monthly_movie_stats(spark: SparkSession, root: str, out: str | None =
     from cinestar.streaming import jobs as streams
 
     i = Inputs(spark, root)
-    out = _out(spark, "stream_movie_stats", out)
+    out = _out(spark, root, "stream_movie_stats", out)
     stream = streams.file_stream(spark, f"{root}/ratings[.]parquet", schemas.STAGING_RATINGS)
     sink = streams.maintain_monthly_movie_stats(stream, i.movies(checked=False), out)
     return streams.monthly_movie_stats_result(spark, sink)
@@ -574,7 +606,7 @@ def stream_monthly_genre_counts(spark: SparkSession, root: str, out: str | None
     from cinestar.streaming import jobs as streams
 
     i = Inputs(spark, root)
-    out = _out(spark, "stream_genre_counts", out)
+    out = _out(spark, root, "stream_genre_counts", out)
     stream = streams.file_stream(spark, f"{root}/ratings[.]parquet", schemas.STAGING_RATINGS)
     sink = streams.maintain_monthly_genre_counts(stream, i.movies(), out)
     return streams.monthly_genre_counts_result(spark, sink)
@@ -587,7 +619,7 @@ def stream_late_rating_alerts(spark: SparkSession, root: str, out: str | None =
 
     session.configure(spark)
     cursor = schedule.read_cursor(tables.report_cursor(spark, root))
-    out = _out(spark, "stream_late_alerts", out)
+    out = _out(spark, root, "stream_late_alerts", out)
     stream = streams.file_stream(spark, f"{root}/ratings[.]parquet", schemas.STAGING_RATINGS)
     return streams.late_rating_alerts(stream, cursor, out).read(spark, "alerts", streams.ALERT_SCHEMA)
 
@@ -597,7 +629,7 @@ def stream_archive_ingest(spark: SparkSession, root: str, out: str | None = None
     from cinestar.streaming import jobs as streams
 
     session.configure(spark)
-    out = _out(spark, "stream_archives", out)
+    out = _out(spark, root, "stream_archives", out)
     stream = streams.file_stream(spark, f"{root}/source_archives[.]parquet", streams.ARCHIVE_SCHEMA)
     return streams.ingest_archives(stream, out).read(spark, "staging_ratings", streams.STAGED_RATING_ROWS)
 
@@ -655,7 +687,7 @@ def rating_prediction_model(spark: SparkSession, root: str, split_time=DEFAULT_S
     train = data.where(F.col("rating_time") < F.lit(split))
     later = data.where(F.col("rating_time") >= F.lit(split))
     model = predict.fit(train)
-    out = _out(spark, "rating_model", out)
+    out = _out(spark, root, "rating_model", out)
     model.save(f"{out}/model")
     model = predict.BiasModel.load(spark, f"{out}/model")
     scored = predict.predict(model, later)
@@ -680,15 +712,11 @@ def user_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 
 
 def custom_named_report(
-    spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END, out: str | None = None
+    spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END, report=named_reports.MOST_ACTIVE_USERS, out: str | None = None
 ) -> DataFrame:
-    """A user-added named report (the most active users) run on the window and written beside the four."""
-    from cinestar.plans import named_reports
-
+    """A report that users added (the most active users) on one window, written beside the standard four."""
     i = Inputs(spark, root)
-    start, end = to_date(start), to_date(end)
-    out = _out(spark, "reports", out)
-    report_runs.run_window(spark, i.ratings(start, end), i.movies(), start, end, out)
-    return named_reports.run_named_report(
-        spark, "most_active_users", named_reports.MOST_ACTIVE_USERS, i.ratings(start, end), i.movies(), start, end, out
-    )
+    ratings, movies = i.ratings(start, end), i.movies()
+    report_runs.run_window(spark, ratings, movies, to_date(start), to_date(end), _out(spark, root, "reports", out), [report])
+    rows = named_reports.report_rows(report, named_reports.in_one_window(ratings, start, end), movies)
+    return rows.drop("window_start")

@@ -59,10 +59,9 @@ def rating_value_distribution(ratings: DataFrame) -> DataFrame:
 
 
 def month_sequence(spark, first: dt.date, last: dt.date, name: str = "month") -> DataFrame:
-    """One row per month from ``first`` through ``last`` (first days), generated by Spark."""
-    return spark.range(1).select(
-        F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 month"))).alias(name)
-    )
+    """One row per month from ``first`` through ``last`` (first days); none if ``first`` is later."""
+    months = F.when(F.lit(first <= last), F.sequence(F.lit(first), F.lit(max(first, last)), F.expr("interval 1 month")))
+    return spark.range(1).select(F.explode(months).alias(name))
 
 
 def report_month_calendar(

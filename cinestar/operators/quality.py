@@ -60,3 +60,23 @@ def require_key(df: DataFrame, keys: Sequence[str], what: str) -> None:
 def require_unique(df: DataFrame, column: str, what: str) -> None:
     """Fail if a non-NULL value of ``column`` repeats."""
     require_empty(unique_violations(df, column), f"unique {what}({column})")
+
+
+def require_dense_ids(df: DataFrame, column: str, what: str) -> None:
+    """Fail unless ``column`` holds exactly the numbers 1 to N, each once, for N rows.
+
+    Every task marks its ids in bitmaps, so a bit per id is shuffled instead of the ids. A missing number
+    makes another one repeat or exceed N.
+    """
+    ids = df.select(F.col(column).cast("long").alias("id"))
+    maps = ids.groupBy(F.bitmap_bucket_number("id").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("id")).alias("bits"),
+        F.count("*").alias("rows"),
+        F.count("id").alias("known"),
+        F.min("id").alias("least"),
+        F.max("id").alias("most"),
+    )
+    found = maps.agg(F.sum(F.bitmap_count("bits")).alias("distinct"), *[f(c).alias(c) for f, c in ((F.sum, "rows"), (F.sum, "known"), (F.min, "least"), (F.max, "most"))]).first()
+    rows = found["rows"] or 0
+    if rows and not (found["distinct"] == found["known"] == found["most"] == rows and found["least"] == 1):
+        raise KeyViolationError(f"{what}({column}) is not 1 to {rows}: {found.asDict()}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -49,6 +50,12 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/cinestar-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def home_dir(spark: SparkSession, root: str, name: str) -> str:
+    """Where ``name`` is kept for the input tables in ``root``, the same folder on every run."""
+    root = root.rstrip("/")
+    return f"{shared_dir(spark)}/cinestar-tables/{root.rsplit('/', 1)[-1]}-{hashlib.sha256(root.encode()).hexdigest()[:12]}/{name}"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as a Parquet table in the shared folder and read back.
 

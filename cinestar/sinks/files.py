@@ -9,7 +9,10 @@ file.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+import pyarrow as pa
 from pyarrow import fs as pafs
 
 
@@ -27,18 +30,25 @@ def _parent(p: str) -> str:
     return p.rsplit("/", 1)[0] if "/" in p else ""
 
 
-def write_bytes(path: str, data: bytes) -> None:
-    """Write ``data`` to ``path`` (replacing a file of that name), creating folders as needed."""
+@contextmanager
+def replacing(path: str) -> Iterator[pa.NativeFile]:
+    """A stream whose content becomes the file ``path`` at the end, in place of one of that name."""
     filesystem, p = resolve(path)
     parent = _parent(p)
     if parent:
         filesystem.create_dir(parent, recursive=True)
     tmp = f"{parent}/.{p.rsplit('/', 1)[-1]}.{uuid.uuid4().hex}.tmp" if parent else f".{p}.{uuid.uuid4().hex}.tmp"
     with filesystem.open_output_stream(tmp) as out:
-        out.write(data)
+        yield out
     filesystem.move(tmp, p)
 
 
+def write_bytes(path: str, data: bytes) -> None:
+    """Write ``data`` to ``path`` (replacing a file of that name), creating folders as needed."""
+    with replacing(path) as out:
+        out.write(data)
+
+
 def write_text(path: str, text: str) -> None:
     write_bytes(path, text.encode("utf-8"))
 

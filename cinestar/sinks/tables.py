@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestar.operators.model import with_rating_month
+from cinestar.sinks import files
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -15,12 +17,30 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def current_version(folder: str) -> str | None:
+    """Folder of the version that readers of ``folder`` see, if there is one."""
+    name = files.read_text(files.join(folder, "CURRENT"))
+    return files.join(folder, "versions", name.strip()) if name else None
+
+
+def replace_table(spark: SparkSession, folder: str, write: Callable[[str], None]) -> DataFrame:
+    """Let ``write`` fill a new version of the table in ``folder``, then show it to readers in place of the last.
+
+    Readers never see half a table, and a failed run replaces nothing. Older versions stay on disk.
+    """
+    name = uuid.uuid4().hex
+    write(files.join(folder, "versions", name))
+    files.write_text(files.join(folder, "CURRENT"), name)
+    return spark.read.parquet(files.join(folder, "versions", name))
+
+
 def write_month_layout(
     df: DataFrame,
     path: str,
     sort_col: str = "movie_id",
     tie_cols: Sequence[str] = (),
     time_col: str = "rating_time",
+    laid_out: bool = False,
 ) -> None:
     """Write ``df`` partitioned by ``rating_month``, rows sorted by ``sort_col`` within each month.
 
@@ -31,6 +51,8 @@ def write_month_layout(
     spread over many tasks, and with a unique tie column (the fact's id) even a
     single hot movie within a month is split. With no tie column given, a
     per-row position is used so that repeated identical rows split too.
+    Rows that come from a table in this layout (``laid_out``) need no shuffle.
+    A Bloom filter on ``sort_col`` tells lookups which row groups lack a value.
     """
     laid = with_rating_month(df, time_col) if "rating_month" not in df.columns else df
     ties = list(tie_cols)
@@ -38,7 +60,7 @@ def write_month_layout(
         laid = laid.withColumn("_pos", F.monotonically_increasing_id())
         ties = ["_pos"]
     keys = ["rating_month", sort_col, *ties]
-    out = laid.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    out = (laid if laid_out else laid.repartitionByRange(*keys)).sortWithinPartitions(*keys)
     if "_pos" in out.columns:
         out = out.drop("_pos")
-    out.write.mode("errorifexists").partitionBy("rating_month").parquet(path)
+    out.write.mode("errorifexists").option(f"parquet.bloom.filter.enabled#{sort_col}", "true").partitionBy("rating_month").parquet(path)

@@ -2,12 +2,12 @@
 
 Input rows are ``path, content`` per archive (a ``binaryFile`` read of a landing
 folder, or a table of archives). Zip is not splittable, so each archive is
-opened by one task; Python there only reads the zip directory and
-decompresses. Rating files are handed to Spark as line-aligned text chunks of
-bounded size and split and parsed by Spark expressions (see
-``sources.rating_csv``). Movie files can hold quoted line breaks, so their
-records are cut by the standard CSV reader in the same task; field rules are
-applied afterwards in Spark (``sources.movie_csv``).
+opened by one task; Python there only reads the zip directory and decompresses
+members as a stream, so its memory doesn't grow with them. Rating files are handed
+to Spark as line-aligned text chunks and split and parsed by Spark expressions.
+Movie files can hold quoted line breaks, so their records are cut by the standard
+CSV reader in the same task; field rules are applied afterwards in Spark (both in
+``sources.csv_fields``).
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import io
 import sys
 import zipfile
 from collections.abc import Iterable, Iterator
+from typing import IO
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -97,18 +98,21 @@ def _selected(zf: zipfile.ZipFile, wanted: str) -> str | None:
     return None
 
 
-def _chunks(data: bytes, chunk_bytes: int) -> Iterator[tuple[int, int, bytes]]:
-    """``(chunk_no, first_line, bytes)`` slices of ``data`` ending at line breaks."""
-    start, line, no = 0, 0, 0
-    while start < len(data):
-        end = min(len(data), start + chunk_bytes)
-        if end < len(data):
-            cut = data.rfind(b"\n", start, end)
-            end = cut + 1 if cut >= start else (data.find(b"\n", end) + 1 or len(data))
-        piece = data[start:end]
-        yield no, line, piece
-        line += piece.count(b"\n")
-        start, no = end, no + 1
+def _chunks(source: IO[bytes], chunk_bytes: int) -> Iterator[tuple[int, int, bytes]]:
+    """``(chunk_no, first_line, bytes)`` slices of a stream, each ending at a line break.
+
+    One block is held at a time, with the unfinished line before it.
+    """
+    no, line, rest = 0, 0, []
+    while block := source.read(chunk_bytes):
+        cut = block.rfind(b"\n") + 1
+        if cut:
+            piece = b"".join([*rest, block[:cut]])
+            yield no, line, piece
+            no, line, rest = no + 1, line + piece.count(b"\n"), []
+        rest.append(block[cut:])
+    if any(rest):
+        yield no, line, b"".join(rest)
 
 
 def _rating_chunks(chunk_bytes: int):
@@ -117,16 +121,17 @@ def _rating_chunks(chunk_bytes: int):
             member = _selected(zf, RATINGS_FILE)
             if member is None:
                 continue
-            for no, first, piece in _chunks(zf.read(member), chunk_bytes):
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "path": [path],
-                        "member": [member],
-                        "chunk_no": pa.array([no], pa.int32()),
-                        "first_line": pa.array([first], pa.int64()),
-                        "text": [piece.decode("utf-8")],
-                    }
-                )
+            with zf.open(member) as source:
+                for no, first, piece in _chunks(source, chunk_bytes):
+                    yield pa.RecordBatch.from_pydict(
+                        {
+                            "path": [path],
+                            "member": [member],
+                            "chunk_no": pa.array([no], pa.int32()),
+                            "first_line": pa.array([first], pa.int64()),
+                            "text": [piece.decode("utf-8")],
+                        }
+                    )
 
     return run
 
@@ -143,8 +148,7 @@ def _movie_records(batch_rows: int):
             member = _selected(zf, MOVIES_FILE)
             if member is None:
                 continue
-            text = zf.read(member).decode("utf-8-sig")
-            reader = csv.reader(io.StringIO(text, newline=""), strict=False)
+            reader = csv.reader(io.TextIOWrapper(zf.open(member), "utf-8-sig", newline=""), strict=False)
             header = next(reader, None)
             if header is None:
                 continue

@@ -8,7 +8,6 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from cinestar import jobs
 from cinestar.sources import archives, csv_fields
 
 
@@ -107,8 +106,8 @@ def test_rating_lines_parse_like_brute_force(archive_df):
 def test_malformed_rating_line_fails(spark, line):
     lines = spark.createDataFrame([("p", 0, "h"), ("p", 1, "1,1,4.0,1"), ("p", 2, line)], "path string, line_no bigint, line string")
     parsed = csv_fields.parse_rating_lines(lines)
-    with pytest.raises(jobs.MalformedRatingsError):
-        jobs.require_wellformed(parsed)
+    with pytest.raises(csv_fields.MalformedRatingsError):
+        csv_fields.require_wellformed(parsed)
 
 
 def test_movie_records(archive_df):
