@@ -585,7 +585,7 @@ def stream_ratings_ingest(spark: SparkSession, root: str, out: str | None = None
     session.configure(spark)
     out = _out(spark, root, "stream_ratings", out)
     stream = streams.file_stream(spark, f"{root}/ratings[.]parquet", schemas.STAGING_RATINGS)
-    return streams.ingest_ratings(stream, out).read(spark, "fact", schemas.CLEAN_RATINGS)
+    return streams.ingest_ratings(stream, out)[0]
 
 
 def stream_monthly_movie_stats(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -596,8 +596,7 @@ def stream_monthly_movie_stats(spark: SparkSession, root: str, out: str | None =
     i = Inputs(spark, root)
     out = _out(spark, root, "stream_movie_stats", out)
     stream = streams.file_stream(spark, f"{root}/ratings[.]parquet", schemas.STAGING_RATINGS)
-    sink = streams.maintain_monthly_movie_stats(stream, i.movies(checked=False), out)
-    return streams.monthly_movie_stats_result(spark, sink)
+    return streams.monthly_movie_stats(stream, i.movies(checked=False), out)
 
 
 def stream_monthly_genre_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -608,8 +607,7 @@ def stream_monthly_genre_counts(spark: SparkSession, root: str, out: str | None
     i = Inputs(spark, root)
     out = _out(spark, root, "stream_genre_counts", out)
     stream = streams.file_stream(spark, f"{root}/ratings[.]parquet", schemas.STAGING_RATINGS)
-    sink = streams.maintain_monthly_genre_counts(stream, i.movies(), out)
-    return streams.monthly_genre_counts_result(spark, sink)
+    return streams.monthly_genre_counts(stream, i.movies(), out)
 
 
 def stream_late_rating_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -621,7 +619,7 @@ def stream_late_rating_alerts(spark: SparkSession, root: str, out: str | None =
     cursor = schedule.read_cursor(tables.report_cursor(spark, root))
     out = _out(spark, root, "stream_late_alerts", out)
     stream = streams.file_stream(spark, f"{root}/ratings[.]parquet", schemas.STAGING_RATINGS)
-    return streams.late_rating_alerts(stream, cursor, out).read(spark, "alerts", streams.ALERT_SCHEMA)
+    return streams.late_rating_alerts(stream, cursor, out)
 
 
 def stream_archive_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -631,7 +629,7 @@ def stream_archive_ingest(spark: SparkSession, root: str, out: str | None = None
     session.configure(spark)
     out = _out(spark, root, "stream_archives", out)
     stream = streams.file_stream(spark, f"{root}/source_archives[.]parquet", streams.ARCHIVE_SCHEMA)
-    return streams.ingest_archives(stream, out).read(spark, "staging_ratings", streams.STAGED_RATING_ROWS)
+    return streams.ingest_archives(stream, out)[0]
 
 
 # --------------------------------------------------- estimates and models

@@ -2,26 +2,33 @@
 
 Sources are file streams (``readStream``): Parquet files of rating rows, or zip
 archives (``binaryFile`` of a landing folder, or Parquet files of archive rows).
-Progress is kept in the query's checkpoint and outputs go through
-``CommittedBatches``, so a stopped query resumes with unprocessed input only.
-Aggregating streams append per-batch partial aggregates (per month and movie,
-or month and genre) instead of holding running state: late rows of any month
-simply add a partial for that month, state never grows, and the current result
-is the sum of the committed partials, a small re-aggregation.
+Jobs that append rows write through Spark's own file sink, whose log lets readers
+see each micro-batch as a whole and once. Aggregates are kept as streaming state
+per month and movie; every micro-batch that changes them puts a complete new
+result table in place of the last one, so that a replayed batch writes the same
+again. Late rows count in their own month, however old.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.readwriter import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from cinestar import schemas
 from cinestar.functions import month_start, rounded_mean
 from cinestar.operators import clean, reports
-from cinestar.streaming.batches import CommittedBatches
+from cinestar.sinks import files
+from cinestar.sinks.tables import current_version, replace_table
+from cinestar.sources import archives, csv_fields
 
 ARCHIVE_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
+REJECTED = "user_id int, movie_id int, rating decimal(2,1), rating_timestamp bigint, reason string"
+ALERTS = "user_id int, movie_id int, rating decimal(2,1), rating_time timestamp, rating_month date, cursor_month date"
+STAGED_ROWS = "path string, user_id int, movie_id bigint, rating decimal(2,1), rating_timestamp bigint, title string, genres string, kind string"
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet", max_files: int | None = None) -> DataFrame:
@@ -35,146 +42,78 @@ def file_stream(spark: SparkSession, path: str, schema: StructType | str, fmt: s
     return reader.load(path)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
-    query = (
-        stream.writeStream.queryName(name)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(handler)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-def ingest_ratings(stream: DataFrame, out: str) -> CommittedBatches:
-    """Clean arriving staged ratings: kept rows go to ``fact``, dropped rows with a reason to ``quarantine``."""
-    sink = CommittedBatches(f"{out}/tables")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        sink.write(batch_id, {"fact": clean.clean_ratings(batch), "quarantine": clean.rejected_ratings(batch)})
-        batch.unpersist()
-
-    _run(stream, handle, f"{out}/checkpoint", "ratings_ingest")
-    return sink
-
-
-def _partials_job(stream: DataFrame, out: str, partials, name: str) -> CommittedBatches:
-    sink = CommittedBatches(f"{out}/tables")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        sink.write(batch_id, {"partials": partials(clean.clean_ratings(batch))})
+def _run(writer: DataStreamWriter, out: str, name: str) -> None:
+    """Process all files that have landed; progress is kept below ``out``."""
+    writer.option("checkpointLocation", f"{out}/checkpoints/{name}").trigger(availableNow=True).start().awaitTermination()
 
-    _run(stream, handle, f"{out}/checkpoint", name)
-    return sink
 
+def _append(rows: DataFrame, out: str, name: str, schema: StructType | str, *partitions: str) -> DataFrame:
+    """Append the stream to the table ``name`` in ``out`` and return the whole table."""
+    spark, path = rows.sparkSession, f"{out}/{name}"
+    _run(rows.writeStream.format("parquet").option("path", path).partitionBy(*partitions), out, name)
+    return spark.read.schema(schema).parquet(path) if files.exists(path) else spark.createDataFrame([], schema)
 
-MOVIE_PARTIALS = "month date, movie_id bigint, num_ratings bigint, rating_sum decimal(22,1)"
-GENRE_PARTIALS = "month date, genre string, total_ratings bigint"
 
+def ingest_ratings(stream: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Clean arriving staged ratings: kept rows go to ``fact``, dropped rows with a reason to ``quarantine``."""
+    quarantine = _append(clean.rejected_ratings(stream), out, "quarantine", REJECTED)
+    return _append(clean.clean_ratings(stream), out, "fact", schemas.CLEAN_RATINGS), quarantine
 
-def maintain_monthly_movie_stats(stream: DataFrame, movies: DataFrame, out: str) -> CommittedBatches:
-    """Per-batch (month, movie) partial counts and sums of clean ratings of clean movies."""
-
-    def partials(ratings: DataFrame) -> DataFrame:
-        monthly = ratings.withColumn("month", month_start("rating_time"))
-        counts = reports.per_movie_counts(monthly, ["month"])
-        return counts.join(movies.select(F.col("movie_id").cast("long").alias("movie_id")), "movie_id", "left_semi").select(
-            "month", "movie_id", "num_ratings", "rating_sum"
-        )
 
-    return _partials_job(stream, out, partials, "monthly_movie_stats")
+def _keep_current(stream: DataFrame, out: str, name: str, result: Callable[[DataFrame], DataFrame], schema: str) -> DataFrame:
+    """Keep the table ``name`` equal to ``result`` of the ratings counted per month and movie so far."""
+    spark, folder = stream.sparkSession, f"{out}/{name}"
+    counts = reports.per_movie_counts(clean.clean_ratings(stream).withColumn("month", month_start("rating_time")), ["month"])
 
+    def publish(all_counts: DataFrame, batch_id: int) -> None:
+        replace_table(spark, folder, lambda path: result(all_counts).write.parquet(path))
 
-def monthly_movie_stats_result(spark: SparkSession, sink: CommittedBatches) -> DataFrame:
-    """Current ``month, movie_id, num_ratings, rating_sum, avg_rating`` from the committed partials."""
-    parts = sink.read(spark, "partials", MOVIE_PARTIALS)
-    return (
-        parts.groupBy("month", "movie_id")
-        .agg(F.sum("num_ratings").cast("long").alias("num_ratings"), F.sum("rating_sum").cast("decimal(22,1)").alias("rating_sum"))
-        .withColumn("avg_rating", rounded_mean("rating_sum", "num_ratings"))
-        .withColumn("rating_sum", F.col("rating_sum").cast(schemas.RATING_SUM))
-    )
+    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), out, name)
+    current = current_version(folder)
+    return spark.read.schema(schema).parquet(current) if current else spark.createDataFrame([], schema)
 
 
-def maintain_monthly_genre_counts(stream: DataFrame, movies: DataFrame, out: str) -> CommittedBatches:
-    """Per-batch (month, genre) partial counts of clean ratings of clean movies."""
+def monthly_movie_stats(stream: DataFrame, movies: DataFrame, out: str) -> DataFrame:
+    """``month, movie_id, num_ratings, rating_sum, avg_rating`` of clean movies, kept current."""
+    known = movies.select(F.col("movie_id").cast("long").alias("movie_id"))
 
-    def partials(ratings: DataFrame) -> DataFrame:
-        monthly = ratings.withColumn("month", month_start("rating_time"))
-        return reports.genre_rating_counts(monthly, movies, ["month"]).select("month", "genre", "total_ratings")
+    def result(counts: DataFrame) -> DataFrame:
+        total = F.col("rating_sum").cast(schemas.RATING_SUM).alias("rating_sum")
+        mean = rounded_mean("rating_sum", "num_ratings").alias("avg_rating")
+        return counts.join(known, "movie_id", "left_semi").select("month", "movie_id", "num_ratings", total, mean)
 
-    return _partials_job(stream, out, partials, "monthly_genre_counts")
+    schema = "month date, movie_id bigint, num_ratings bigint, rating_sum decimal(12,1), avg_rating decimal(3,2)"
+    return _keep_current(stream, out, "monthly_movie_stats", result, schema)
 
 
-def monthly_genre_counts_result(spark: SparkSession, sink: CommittedBatches) -> DataFrame:
-    """Current ``month, genre, total_ratings`` from the committed partials."""
-    parts = sink.read(spark, "partials", GENRE_PARTIALS)
-    return parts.groupBy("month", "genre").agg(F.sum("total_ratings").cast("long").alias("total_ratings"))
+def monthly_genre_counts(stream: DataFrame, movies: DataFrame, out: str) -> DataFrame:
+    """``month, genre, total_ratings``, kept current."""
+    schema = "month date, genre string, total_ratings bigint"
+    return _keep_current(stream, out, "monthly_genre_counts", lambda counts: reports.genres_of_counts(counts, movies, ["month"]), schema)
 
 
-def late_rating_alerts(stream: DataFrame, cursor_month, out: str) -> CommittedBatches:
-    """Flag arriving clean ratings dated in a month the scheduled reports have already covered.
+def late_rating_alerts(stream: DataFrame, cursor_month, out: str) -> DataFrame:
+    """Arriving clean ratings dated in a month the scheduled reports have already covered.
 
     ``cursor_month`` is the first day of the last reported month (None: nothing
     reported yet, so nothing is late). Alerts carry the rating and its month.
     """
-    sink = CommittedBatches(f"{out}/tables")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rated = clean.clean_ratings(batch).withColumn("rating_month", month_start("rating_time"))
-        if cursor_month is None:
-            late = rated.where(F.lit(False))
-        else:
-            late = rated.where(F.col("rating_month") <= F.lit(cursor_month))
-        sink.write(batch_id, {"alerts": late.withColumn("cursor_month", F.lit(cursor_month).cast("date"))})
-
-    _run(stream, handle, f"{out}/checkpoint", "late_rating_alerts")
-    return sink
-
+    cursor = F.lit(cursor_month).cast("date")
+    rated = clean.clean_ratings(stream).withColumn("rating_month", month_start("rating_time"))
+    return _append(rated.where(F.col("rating_month") <= cursor).withColumn("cursor_month", cursor), out, "alerts", ALERTS)
 
-ALERT_SCHEMA = "user_id int, movie_id int, rating decimal(2,1), rating_time timestamp, rating_month date, cursor_month date"
 
-
-class MalformedArchiveError(ValueError):
-    """An arriving archive holds a malformed rating line; the stream stops before committing it."""
-
-
-def ingest_archives(stream: DataFrame, out: str) -> CommittedBatches:
+def ingest_archives(stream: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Parse each arriving archive's selected movie and rating files and append them to staging.
 
-    A batch with a malformed rating line in any archive raises before its
-    commit, so none of its rows become visible and the stream stops there.
+    Both kinds of rows go to one table, so that an archive is added as a whole. A malformed rating line
+    fails the micro-batch, which then adds no row, and the stream stops there.
     """
-    from cinestar.sources import archives as arch
-    from cinestar.sources import csv_fields
-
-    sink = CommittedBatches(f"{out}/tables")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if sink.is_committed(batch_id):
-            return
-        batch = batch.persist()
-        parsed = csv_fields.parse_rating_lines(csv_fields.rating_lines(arch.rating_chunks(batch))).persist()
-        bad = parsed.where(F.col("problem").isNotNull()).orderBy("path", "line_no").limit(1).collect()
-        if bad:
-            raise MalformedArchiveError(f"{bad[0]['path']} line {bad[0]['line_no'] + 1}: {bad[0]['problem']}")
-        movies = csv_fields.movie_rows(arch.movie_records(batch))
-        sink.write(
-            batch_id,
-            {
-                "staging_ratings": parsed.select("path", "user_id", "movie_id", "rating", "rating_timestamp"),
-                "staging_movies": movies,
-            },
-        )
-        parsed.unpersist()
-        batch.unpersist()
-
-    _run(stream, handle, f"{out}/checkpoint", "archive_ingest")
-    return sink
-
-
-STAGED_RATING_ROWS = "path string, user_id int, movie_id int, rating decimal(2,1), rating_timestamp bigint"
-
+    parsed = csv_fields.parse_rating_lines(csv_fields.rating_lines(archives.rating_chunks(stream)))
+    problem = F.concat("path", F.lit(" line "), F.col("line_no") + 1, F.lit(": "), "problem")
+    checked = F.when(F.col("problem").isNotNull(), F.raise_error(problem).cast("string")).otherwise(F.col("path"))
+    rated = parsed.select(checked.alias("path"), "user_id", F.col("movie_id").cast("long"), "rating", "rating_timestamp", F.lit("rating").alias("kind"))
+    listed = csv_fields.movie_rows(archives.movie_records(stream)).withColumn("kind", F.lit("movie"))
+    staged = _append(rated.unionByName(listed, allowMissingColumns=True), out, "staging", STAGED_ROWS, "kind")
+    ratings = staged.where("kind = 'rating'").select("path", "user_id", F.col("movie_id").cast("int"), "rating", "rating_timestamp")
+    return ratings, staged.where("kind = 'movie'").select("path", "movie_id", "title", "genres")

@@ -1,4 +1,6 @@
 import datetime as dt
+import io
+import zipfile
 from decimal import Decimal
 
 import pytest
@@ -6,7 +8,6 @@ import pytest
 from cinestar import jobs, schemas
 from cinestar.operators import clean, monthly
 from cinestar.streaming import jobs as streams
-from cinestar.streaming.batches import CommittedBatches
 from tests.fixture_data import RATINGS, movies_df, ratings_df
 
 
@@ -29,19 +30,57 @@ def test_ingest_resumes_without_loss_or_repeats(spark, tmp_path):
     # A restart with nothing new adds nothing.
     streams.ingest_ratings(stream(), out)
     _land(spark, landing, "part2", RATINGS[20:])
-    sink = streams.ingest_ratings(stream(), out)
+    fact, quarantined = streams.ingest_ratings(stream(), out)
     everything = ratings_df(spark)
-    assert _sorted(sink.read(spark, "fact", schemas.CLEAN_RATINGS)) == _sorted(clean.clean_ratings(everything))
-    quarantined = sink.read(spark, "quarantine", "user_id int, movie_id int, rating decimal(2,1), rating_timestamp bigint, reason string")
+    assert _sorted(fact) == _sorted(clean.clean_ratings(everything))
     assert _sorted(quarantined) == _sorted(clean.rejected_ratings(everything))
 
 
-def test_replayed_batch_is_skipped(spark, tmp_path):
-    sink = CommittedBatches(str(tmp_path))
-    df = spark.createDataFrame([(1,)], "x int")
-    assert sink.write(0, {"t": df})
-    assert not sink.write(0, {"t": df})
-    assert sink.read(spark, "t", "x int").count() == 1
+def test_batch_replayed_after_a_stop_counts_once(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    movies = clean.clean_movies(movies_df(spark))
+
+    def stream():
+        return streams.file_stream(spark, f"{landing}/*", schemas.STAGING_RATINGS)
+
+    _land(spark, landing, "a", RATINGS[:30])
+    streams.monthly_movie_stats(stream(), movies, out)
+    streams.ingest_ratings(stream(), out)
+    _land(spark, landing, "b", RATINGS[30:])
+    streams.monthly_movie_stats(stream(), movies, out)
+    streams.ingest_ratings(stream(), out)
+    # A stop after the output but before the record of its completion: Spark runs the last batch again.
+    for name in ("monthly_movie_stats", "fact"):
+        commits = tmp_path / "out/checkpoints" / name / "commits"
+        last = max(int(f.name) for f in commits.iterdir() if f.name.isdigit())
+        for file in (f"{last}", f".{last}.crc"):
+            (commits / file).unlink()
+    assert _sorted(streams.monthly_movie_stats(stream(), movies, out)) == _sorted(monthly.monthly_movie_stats(clean.clean_ratings(ratings_df(spark)), movies))
+    assert _sorted(streams.ingest_ratings(stream(), out)[0]) == _sorted(clean.clean_ratings(ratings_df(spark)))
+
+
+def test_malformed_archive_adds_nothing(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+
+    def land(name, ratings):  # made-up deliveries
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as z:
+            z.writestr("drop/movies.csv", f"movieId,title,genres\n1,{name},Drama\n")
+            z.writestr("drop/ratings.csv", "u,m,r,t\n" + ratings)
+        row = (name, dt.datetime(2003, 1, 1), 1, bytearray(content.getvalue()))
+        spark.createDataFrame([row], streams.ARCHIVE_SCHEMA).coalesce(1).write.parquet(f"{landing}/{name}")
+
+    def run():
+        return streams.ingest_archives(streams.file_stream(spark, f"{landing}/*", streams.ARCHIVE_SCHEMA), out)
+
+    land("good", "1,2,3.25,4\n,,,\n")
+    ratings, movies = run()
+    want = [("good", 1, 2, Decimal("3.3"), 4), ("good", None, None, None, None)]
+    assert _sorted(ratings) == sorted(want, key=str) and _sorted(movies) == [("good", 1, "good", "Drama")]
+    land("bad", "1,2,3.0,4\n1,2\n")
+    with pytest.raises(Exception, match="bad line 3: expected 4 fields"):
+        run()
+    assert spark.read.parquet(f"{out}/staging").select("path").distinct().collect() == [("good",)]
 
 
 def test_late_rows_update_their_month(spark, tmp_path):
@@ -52,11 +91,10 @@ def test_late_rows_update_their_month(spark, tmp_path):
         return streams.file_stream(spark, f"{landing}/*", schemas.STAGING_RATINGS)
 
     _land(spark, landing, "a", RATINGS)
-    streams.maintain_monthly_movie_stats(stream(), movies, out)
+    streams.monthly_movie_stats(stream(), movies, out)
     late = [(11, 3, Decimal("1.0"), 1042632000)]  # January 2003, arriving after March
     _land(spark, landing, "b", late)
-    sink = streams.maintain_monthly_movie_stats(stream(), movies, out)
-    got = streams.monthly_movie_stats_result(spark, sink)
+    got = streams.monthly_movie_stats(stream(), movies, out)
     expected = monthly.monthly_movie_stats(clean.clean_ratings(ratings_df(spark, RATINGS + late)), movies)
     assert _sorted(got) == _sorted(expected)
     jan = [r for r in got.collect() if r.month == dt.date(2003, 1, 1)]
