@@ -494,6 +494,14 @@ def report_set_backfill(
     return lines.withColumnRenamed("window_start", "report_month")
 
 
+def stale_report_refresh(spark: SparkSession, root: str, now=DEFAULT_NOW, out: str | None = None) -> DataFrame:
+    """Completed months whose ratings changed since their reports were written; their files are written again."""
+    from cinestar.plans.stale_reports import refresh_stale_reports
+
+    i = Inputs(spark, root)
+    return refresh_stale_reports(i.ratings(), i.movies(), schedule.now_month(now), _out(spark, root, "stale_reports", out))
+
+
 def backfill_movie_reports(spark: SparkSession, root: str, now=DEFAULT_NOW) -> DataFrame:
     """Best and worst ten movies of every completed month, in one pass."""
     i = Inputs(spark, root)
