@@ -179,7 +179,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     second = pack(first.where(~tight).select(*pieces.columns), capacity, "repacked")
     shape = [*pieces.columns, "round", "block", "bin"]
     placed = whole.union(first.where(tight).withColumn("round", F.lit(1)).select(shape)).union(second.withColumn("round", F.lit(2)).select(shape))
-    number = F.xxhash64("round", "block", "bin")
+    # Whole pieces keep their own number; other sequences count down from -1 by block, bin and round. A block
+    # holds a few thousand pieces, far fewer than the bins it has room for here.
+    place = ((F.col("block") * (1 << 20) + F.col("bin")) * 2 + F.col("round") - 1).cast("long")
+    number = F.when(F.col("round") == 0, F.col("item")).otherwise(-1 - place)
     return number_places(placed.withColumn("sequence_id", number)).drop("item", "round", "block", "bin")
 
 
