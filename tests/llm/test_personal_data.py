@@ -41,6 +41,14 @@ def test_well_formed_data_equals_a_plain_search(spark):
     assert got == {i: expected(t) for i, t in enumerate(texts)}
 
 
+def test_one_text_with_thousands_of_finds(spark):
+    text = " ".join(f"user{i}@host.org 10.0.{i % 250}.{i // 250}" for i in range(16_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    row = find_personal_data(docs).first()
+    assert [(s["start"], s["kind"], s["end"]) for s in row["spans"]] == expected(text)
+    assert mask_personal_data(docs).first()["text"] == " ".join(["[email] [ip]"] * 16_000)
+
+
 @pytest.fixture(scope="module")
 def learned(spark):
     """Many numbers that follow the same words, and some without a country code."""
@@ -55,6 +63,13 @@ def test_reliable_patterns_reveal_unseen_identifiers(learned):
     assert rows[101]["spans"] == "" and rows[0]["spans"] == "phone:22:39" and rows[None]["spans"] == ""
 
 
+def test_words_and_names_of_any_length(spark):
+    name = "long.name" * 20
+    rows = [(i, f"Please write to{':' * 200}user{i}@host.org") for i in range(30)] + [(99, f"Please write to{' ' * 200}{name} [at] host.org")]
+    found = {r["doc_id"]: r["spans"] for r in span_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[99] == f"email:215:{215 + len(name) + 14}"
+
+
 def test_masking_keeps_rows_and_columns(learned):
     masked = mask_personal_data(learned)
     assert masked.columns == learned.columns and masked.count() == 34
