@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from cinestar.llm.vectors import comparable_vectors, matrix, sample_vectors
+from cinestar.llm.vectors import comparable_vectors, lengths, matrix, sample_vectors
 from cinestar.session import stored
 
 TREES = 4
@@ -32,6 +32,7 @@ PART_ROWS = 2_000
 MARKS = 1_000
 TRIAL_QUERIES = 60
 WANTED_RECALL = 0.96
+ANSWER = "query_id long, rank int, vec_id long, score double"
 
 
 class Forest:
@@ -117,22 +118,29 @@ def nearest_vectors(embeddings: DataFrame, queries: DataFrame, k: int = 10) -> D
 
     Nearness is Euclidean distance in double precision; ties go to the smaller vec_id. Columns:
     query_id, rank (from 1), vec_id, score (the distance). Null, zero and non-finite vectors neither
-    ask nor answer; null ids do not either. Of equal vectors only the first k + 1 can be among the
-    nearest, so the others are not searched.
+    ask nor answer; null ids do not either. Vectors of different lengths are no neighbours. Of equal
+    vectors only the first k + 1 can be among the nearest, so the others are not searched.
     """
     good = comparable_vectors(embeddings).where("vec_id is not null")
+    found = embeddings.sparkSession.createDataFrame([], ANSWER)
+    for length in lengths(good):
+        found = found.union(_nearest(good.where(F.size("vector") == length), queries, k))
+    return found
+
+
+def _nearest(good: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """The same for comparable vectors of one length."""
     alike = Window.partitionBy("vector").orderBy("vec_id")
     candidates = stored(good.distinct().withColumn("copy", F.row_number().over(alike)).where(F.col("copy") <= k + 1).drop("copy"), "candidates")
     asked = stored(good.join(queries.select("vec_id").distinct(), "vec_id", "left_semi").distinct().select(F.col("vec_id").alias("query_id"), "vector"), "queries")
     questions = stored(asked.groupBy("vector").agg(F.min("query_id").alias("q")), "questions")
     rows = candidates.count()
     sample = sample_vectors(candidates, SAMPLE_ROWS, "forest")
-    empty = "query_id long, rank int, vec_id long, score double"
     if rows < 2 or questions.isEmpty():
-        return embeddings.sparkSession.createDataFrame([], empty)
+        return good.sparkSession.createDataFrame([], ANSWER)
     forest = Forest(sample, LEAF_ROWS * len(sample) // rows)
     opened = _leaves_to_open(forest, sample_vectors(questions, TRIAL_QUERIES, "trial"), candidates, k)
-    sent = embeddings.sparkSession.sparkContext.broadcast(forest)  # its size follows SAMPLE_ROWS
+    sent = good.sparkSession.sparkContext.broadcast(forest)  # its size follows SAMPLE_ROWS
 
     @pandas_udf("array<int>")
     def filed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -13,16 +13,18 @@ from cinestar.session import stored
 def comparable_vectors(embeddings: DataFrame) -> DataFrame:
     """``vec_id`` and ``vector`` (doubles) of the rows that take part in comparisons.
 
-    Vectors that are null, empty, all zero or hold a null or non-finite number are left out, and so are
-    those of another length than most.
+    Vectors that are null, empty, all zero or hold a null or non-finite number are left out.
     """
     vector = F.col("embedding").cast("array<double>")
     good = embeddings.select("vec_id", vector.alias("vector")).where(
         F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     )
-    good = stored(good, "vectors")
-    lengths = good.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
-    return good.where(F.size("vector") == lengths[0]["n"]) if lengths else good
+    return stored(good, "vectors")
+
+
+def lengths(vectors: DataFrame) -> list[int]:
+    """The different lengths of ``vector``; usually one. Only vectors of the same length compare."""
+    return sorted(r["n"] for r in vectors.select(F.size("vector").alias("n")).distinct().collect())
 
 
 def sample_vectors(vectors: DataFrame, rows: int, seed: str) -> np.ndarray:

@@ -41,6 +41,15 @@ def test_links_within_a_group_of_most_rows(spark):
     assert 0.98 * links <= near_duplicates(table).agg(F.sum("n_links")).first()[0] <= links
 
 
+def test_vectors_of_another_length_are_compared_among_themselves(spark):
+    rows = [(i, [1.0, i / 1000, 0.0]) for i in range(20)] + [(100, [1.0, 0.0]), (101, [1.0, 0.1]), (102, [0.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_duplicates(table).collect()}
+    assert found == {i: (19, 0) for i in range(20)} | {100: (1, 100), 101: (1, 100), 102: (0, 102)}
+    nearest = nearest_vectors(table, table.where("vec_id = 101")).orderBy("rank").collect()
+    assert [r["vec_id"] for r in nearest] == [100, 102]
+
+
 def test_members_of_a_large_group_share_pivots():
     """Pivots as drawn from 500,000 vectors, a third of them near copies of one."""
     rng = np.random.default_rng(6)
