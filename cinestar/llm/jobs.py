@@ -12,8 +12,6 @@ from cinestar.session import run_dir
 
 #: Rules for hosts and paths that come before the block list.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
-#: Words in host names of sites that carry advertising, gambling, adult content or spam.
-BLOCKED_HOST_TERMS = ("ads", "adult", "bets", "casino", "pills", "spam")
 END_OF_DOCUMENT = 2
 
 
@@ -48,9 +46,9 @@ def nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Whether each page's url is allowed or blocked."""
-    pages = table(spark, root, "pages").select("page_id", "url")
-    return url_filter.filter_urls(pages, URL_RULES, url_filter.hosts_with_terms(pages, BLOCKED_HOST_TERMS))
+    """Whether each page's url is allowed or blocked: by rules, and else if it only repeats other pages."""
+    pages = table(spark, root, "pages")
+    return url_filter.filter_urls(pages, URL_RULES, url_filter.urls_of_copies(pages))
 
 
 def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Block or allow URLs by a few rules and a large block list of hosts.
+"""Block or allow URLs by a few rules and a large block list.
 
 The block list is a cascade of Bloom filters. The first level holds the listed keys; the second the
 unlisted keys that the first one lets through by mistake; the third the listed keys that the second
@@ -9,6 +9,7 @@ the corpus, its answers for them are exact, and rows are judged where they lie,
 from __future__ import annotations
 
 import math
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -19,8 +20,9 @@ from pyspark.sql.functions import pandas_udf
 
 from cinestar.session import stored
 
-#: Largest cascade that is broadcast (about 100 million listed keys); beyond it keys are joined.
-MAX_FILTER_BYTES = 128 << 20
+#: Keys of the corpus that one cascade answers for. At about two bits a key it takes 75 MB at most; more
+#: keys are dealt by their hash to several cascades, which are built and sent one after the other.
+KEYS_PER_CASCADE = 300_000_000
 
 
 def key_hashes(key: Column) -> tuple[Column, Column]:
@@ -59,18 +61,16 @@ def listed_in(levels: list[Level], first: np.ndarray, second: np.ndarray) -> np.
     return answer
 
 
-def build_cascade(universe: DataFrame, listed: DataFrame) -> list[Level] | None:
+def build_cascade(universe: DataFrame, listed: DataFrame) -> list[Level]:
     """Levels for the distinct ``key`` values of ``universe``, of which those in ``listed`` are listed.
 
     Keys that are only listed are left out, as no row will ask for them. Null keys are ignored.
-    Returns None if the levels would take more than ``MAX_FILTER_BYTES``.
     """
     keys = universe.select("key").where("key is not null").distinct()
     own = listed.select("key").distinct().withColumn("listed", F.lit(True))
     first, second = key_hashes(F.col("key"))
     left = stored(keys.join(own, "key", "left").select(first.alias("first"), second.alias("second"), F.coalesce("listed", F.lit(False)).alias("listed")), "keys")
     levels: list[Level] = []
-    total = 0
     while True:
         inside = len(levels) % 2 == 0  # odd levels hold listed keys
         counts = {r["listed"]: r["count"] for r in left.groupBy("listed").count().collect()}
@@ -79,9 +79,6 @@ def build_cascade(universe: DataFrame, listed: DataFrame) -> list[Level] | None:
             return levels
         hashes = max(1, math.ceil(math.log2(max(2, others / n)))) if not levels else 1
         bits = max(64, math.ceil(n * hashes / math.log(2)))
-        total += bits // 8
-        if total > MAX_FILTER_BYTES:
-            return None
         level = Level(len(levels), bits, hashes)
         number, size = level.number, 64 * len(level.words)
 
@@ -104,15 +101,24 @@ def build_cascade(universe: DataFrame, listed: DataFrame) -> list[Level] | None:
 
 def mark_listed(rows: DataFrame, key: str, listed: DataFrame, name: str = "is_listed") -> DataFrame:
     """``rows`` with a boolean column: whether ``key`` is among ``listed.key``. A null key is not."""
-    levels = build_cascade(rows.select(F.col(key).alias("key")), listed)
-    if levels is None:
-        own = listed.select(F.col("key").alias("_listed")).distinct()
-        return rows.join(own, F.col(key) == F.col("_listed"), "left").withColumn(name, F.col("_listed").isNotNull()).drop("_listed")
-    sent = rows.sparkSession.sparkContext.broadcast(levels)  # at most MAX_FILTER_BYTES
+    cascades = max(1, math.ceil(rows.agg(F.approx_count_distinct(key)).first()[0] / KEYS_PER_CASCADE))
+    if cascades == 1:
+        return _mark(rows, key, listed, name)
+
+    def share(table: DataFrame, column: str, number: int) -> DataFrame:
+        return table.where(F.pmod(F.xxhash64(column, F.lit(2)), F.lit(cascades)) == number)
+
+    parts = [stored(_mark(share(rows, key, i), key, share(listed, "key", i), name), "marked") for i in range(cascades)]
+    return reduce(DataFrame.union, parts)
+
+
+def _mark(rows: DataFrame, key: str, listed: DataFrame, name: str) -> DataFrame:
+    """The same by a single cascade."""
+    levels = rows.sparkSession.sparkContext.broadcast(build_cascade(rows.select(F.col(key).alias("key")), listed))  # see KEYS_PER_CASCADE
 
     @pandas_udf("boolean")
     def found(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series(listed_in(sent.value, a.to_numpy(), b.to_numpy()))
+        return pd.Series(listed_in(levels.value, a.to_numpy(), b.to_numpy()))
 
     return rows.withColumn(name, F.col(key).isNotNull() & found(*key_hashes(F.col(key))))
 
@@ -138,22 +144,31 @@ def matching_rule(host: Column, path: Column, rules: list[str]) -> Column:
     return found
 
 
-def filter_urls(pages: DataFrame, rules: dict[str, str], listed_hosts: DataFrame) -> DataFrame:
+def filter_urls(pages: DataFrame, rules: dict[str, str], listed_urls: DataFrame) -> DataFrame:
     """A verdict for every row of ``pages`` (page_id, url).
 
-    ``rules`` maps a rule to ``allow`` or ``block``. Where none fits, hosts in ``listed_hosts.key`` are
+    ``rules`` maps a rule to ``allow`` or ``block``. Where none fits, urls in ``listed_urls.key`` are
     blocked and all others allowed. Urls that are null or have no ``://`` have an empty host and path.
-    Columns: page_id, host, path, rule, verdict. Repeated rows stay.
+    Columns: page_id, host, path, rule, verdict. Repeated rows stay; an empty table gives an empty result.
     """
-    parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    judged = mark_listed(parts, "host", listed_hosts).withColumn("rule", matching_rule(F.col("host"), F.col("path"), list(rules)))
+    judged = mark_listed(pages.select("page_id", "url"), "url", listed_urls).withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
+    judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), list(rules)))
     verdict = F.when(F.col("is_listed"), "block").otherwise("allow")
     for rule, says in rules.items():
         verdict = F.when(F.col("rule") == rule, says).otherwise(verdict)
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"))
 
 
-def hosts_with_terms(pages: DataFrame, terms: tuple[str, ...]) -> DataFrame:
-    """A block list from the pages themselves: hosts that have one of ``terms`` as a word of a label."""
-    host = url_host(F.col("url"))
-    return pages.select(host.alias("key")).distinct().where(F.arrays_overlap(F.split("key", "[.-]"), F.array(*map(F.lit, terms))))
+def urls_of_copies(pages: DataFrame) -> DataFrame:
+    """A block list from the pages (url, html) themselves: ``key``, every url that only repeats others.
+
+    Pages are alike if their articles are, or all of their html where there is no article. Of the urls
+    with the same content the first in the alphabet is the original; a url is listed if it is the
+    original of none of its pages. Null urls and null or empty pages are left out.
+    """
+    article = F.regexp_extract("html", r"(?s)<article[^>]*+>(.*)</article>", 1)
+    content = F.when(article != "", article).otherwise(F.col("html"))
+    seen = pages.where("url is not null and html <> ''").select("url", F.xxhash64(content).alias("a"), F.xxhash64(content, F.lit(1)).alias("b")).distinct()
+    seen = stored(seen, "page-contents")
+    originals = seen.groupBy("a", "b").agg(F.min("url").alias("url")).select("url").distinct()
+    return seen.select("url").distinct().join(originals, "url", "left_anti").select(F.col("url").alias("key"))

@@ -1,11 +1,13 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from cinestar.llm import url_filter
 from cinestar.llm.language_id import forward_backward, learn_languages, predicted_language
 from cinestar.llm.near_vectors import near_duplicates, nearest_pivots, pivots_for, spread_pivots
 from cinestar.llm.nearest_vectors import nearest_vectors
-from cinestar.llm.url_filter import filter_urls, mark_listed
+from cinestar.llm.url_filter import filter_urls, mark_listed, urls_of_copies
 
 SHAPE = "vec_id long, embedding array<float>, vector string"
 
@@ -75,7 +77,9 @@ def test_nearest_vectors_find_most_neighbours(spark):
     assert nearest_vectors(table.where("false"), table).count() == 0
 
 
-def test_cascade_answers_exactly(spark):
+@pytest.mark.parametrize("keys_per_cascade", [300_000_000, 2000])
+def test_cascade_answers_exactly(spark, monkeypatch, keys_per_cascade):
+    monkeypatch.setattr(url_filter, "KEYS_PER_CASCADE", keys_per_cascade)
     keys = spark.range(5000).select(F.concat(F.lit("host"), "id").alias("host"), (F.col("id") % 7 == 0).alias("truth"))
     keys = keys.union(spark.createDataFrame([(None, False)], "host string, truth boolean"))
     marked = mark_listed(keys, "host", keys.where("truth").select(F.col("host").alias("key")))
@@ -85,13 +89,27 @@ def test_cascade_answers_exactly(spark):
 def test_rules_come_before_the_list(spark):
     urls = ["http://A.Example.org/es/1", "x://bad.net?q", "http://bad.net/en", "http://org/en", "http://notexample.org/es/", "no url", None, "http://example.org/en/17#a"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
-    listed = spark.createDataFrame([("bad.net",)], "key string")
+    listed = spark.createDataFrame([("x://bad.net?q",), ("http://bad.net/en",), ("http://org/en",)], "key string")
     got = filter_urls(pages, {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block"}, listed).orderBy("page_id").collect()
     assert [r["rule"] for r in got] == ["example.org/es/", None, None, "org/", "org/", None, None, "example.org/en/1"]
     assert [r["verdict"] for r in got] == ["block", "block", "block", "allow", "allow", "allow", "allow", "block"]
     assert got[0]["host"] == "a.example.org" and got[1]["path"] == "" and got[6]["host"] == ""
 
 
+def test_urls_that_only_repeat_other_pages(spark):
+    page = "<nav>{}</nav><article>{}</article>"
+    rows = [(1, "http://a/1", page.format("x", "same")), (2, "http://b/1", page.format("y", "same")), (2, "http://b/1", page.format("y", "same"))]
+    rows += [(3, "http://c/1", page.format("y", "same")), (4, "http://c/1", page.format("y", "own")), (5, "http://d/" + "1" * 50_000, "plain"), (6, "http://e", "plain")]
+    rows += [(7, None, "plain"), (8, "http://f", None), (9, "http://g", "")]
+    pages = spark.createDataFrame([(*r, "clash", True) for r in rows], "page_id long, url string, html string, host string, is_listed boolean")
+    listed = urls_of_copies(pages)
+    assert {r["key"] for r in listed.collect()} == {"http://b/1", "http://e"}
+    got = sorted((r["page_id"], r["verdict"]) for r in filter_urls(pages, {}, listed).collect())
+    assert got == sorted((r[0], "block" if r[0] in (2, 6) else "allow") for r in rows)
+    none = pages.where("false")
+    assert filter_urls(none, {}, urls_of_copies(none)).count() == 0
+
+
 def test_languages_on_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     held_out = F.col("doc_id") % 4 == 2
