@@ -36,29 +36,30 @@ ANSWER = "query_id long, rank int, vec_id long, score double"
 
 
 class Forest:
-    """Trees as flat arrays: a node has a direction, a threshold and two children; leaves have none."""
+    """Trees as flat arrays: a node that splits has two children and a cut, which is a direction and a threshold."""
 
     def __init__(self, sample: np.ndarray, leaf: int, seed: int = 5):
         self.random = np.random.default_rng(seed)
-        self.directions, self.thresholds, self.children = [], [], []
+        self.directions, self.thresholds, self.children, self.cuts = [], [], [], []
         self.roots = [self._grow(sample, max(1, leaf)) for _ in range(TREES)]
-        self.directions, self.thresholds = np.array(self.directions), np.array(self.thresholds)
-        self.children = np.array(self.children)
+        self.directions, self.thresholds = np.array(self.directions).reshape(-1, sample.shape[1]), np.array(self.thresholds)
+        self.children, self.cuts = np.array(self.children), np.array(self.cuts)
         #: A few vectors that tell how near the neighbours of a query are at least.
         self.marks = sample[self.random.permutation(len(sample))[:MARKS]]
 
     def _grow(self, rows: np.ndarray, leaf: int) -> int:
         node = len(self.children)
         self.children.append((-1, -1))
-        self.directions.append(np.zeros(rows.shape[1]))
-        self.thresholds.append(0.0)
+        self.cuts.append(-1)
         if len(rows) > leaf:
             direction = self.random.normal(size=rows.shape[1])
             along = rows @ direction
             middle = float(np.median(along))
             left = along < middle
             if left.any() and not left.all():
-                self.directions[node], self.thresholds[node] = direction / np.linalg.norm(direction), middle / np.linalg.norm(direction)
+                self.cuts[node] = len(self.directions)
+                self.directions.append(direction / np.linalg.norm(direction))
+                self.thresholds.append(middle / np.linalg.norm(direction))
                 self.children[node] = self._grow(rows[left], leaf), self._grow(rows[~left], leaf)
         return node
 
@@ -69,7 +70,8 @@ class Forest:
             at = found[:, tree]
             while (inner := self.children[at, 0] >= 0).any():
                 own = at[inner]
-                right = np.einsum("ij,ij->i", x[inner], self.directions[own]) >= self.thresholds[own]
+                cut = self.cuts[own]
+                right = np.einsum("ij,ij->i", x[inner], self.directions[cut]) >= self.thresholds[cut]
                 at[inner] = self.children[own, right.astype(int)]
         return found
 
@@ -84,8 +86,9 @@ class Forest:
             if left < 0:
                 yield node
             else:
-                heapq.heappush(queue, (max(distance, margins[node]), left))
-                heapq.heappush(queue, (max(distance, -margins[node]), right))
+                margin = margins[self.cuts[node]]
+                heapq.heappush(queue, (max(distance, margin), left))
+                heapq.heappush(queue, (max(distance, -margin), right))
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -158,9 +161,10 @@ def _nearest(good: DataFrame, queries: DataFrame, k: int) -> DataFrame:
             yield pd.DataFrame({"leaves": leaves, "reach": far[:, k] if far.shape[1] > k else np.inf})
 
     index = stored(candidates.withColumn("leaf", F.explode(filed("vector"))), "leaves")
-    parts = index.groupBy("leaf").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
+    # A row per leaf. The other side of the joins is larger by far, though Spark can't tell before it expands the lists.
+    parts = F.broadcast(index.groupBy("leaf").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts")))
     members = index.join(parts, "leaf").select("leaf", F.pmod(F.xxhash64("vec_id"), "parts").cast("int").alias("part"), "vec_id", "vector")
-    plan = questions.withColumn("plan", searched("vector"))
+    plan = questions.repartition(good.sparkSession.sparkContext.defaultParallelism, "q").withColumn("plan", searched("vector"))
     opening = plan.select("q", "vector", "plan.reach", F.posexplode("plan.leaves").alias("turn", "leaf")).withColumn("reach", F.when(F.col("turn") == 0, float("inf")).otherwise(F.col("reach"))).drop("turn").join(parts, "leaf")
     opening = opening.withColumn("part", F.explode(F.expr("sequence(0, parts - 1)"))).drop("parts")
 

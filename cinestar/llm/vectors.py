@@ -27,9 +27,18 @@ def lengths(vectors: DataFrame) -> list[int]:
     return sorted(r["n"] for r in vectors.select(F.size("vector").alias("n")).distinct().collect())
 
 
+def _lowest(ordered: DataFrame, rows: int, total: int) -> DataFrame:
+    """Rows that can be among the ``rows`` lowest by ``order``, a hash: about twice as many.
+
+    Without this, each task would send ``rows`` of its own to the driver.
+    """
+    share = 2 * (rows + 100) / max(total, 1)
+    return ordered if share >= 1 else ordered.where(F.col("order") < int((share - 0.5) * 2**64))
+
+
 def sample_vectors(vectors: DataFrame, rows: int, seed: str) -> np.ndarray:
     """At most ``rows`` distinct vectors, the same ones each time."""
-    chosen = vectors.select("vector", F.xxhash64("vector", F.lit(seed)).alias("order")).orderBy("order").limit(rows).toPandas()
+    chosen = _lowest(vectors.select("vector", F.xxhash64("vector", F.lit(seed)).alias("order")), rows, vectors.count()).orderBy("order").limit(rows).toPandas()
     return np.unique(matrix(chosen["vector"]), axis=0)
 
 

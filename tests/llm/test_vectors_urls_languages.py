@@ -8,6 +8,7 @@ from cinestar.llm.language_id import forward_backward, learn_languages, predicte
 from cinestar.llm.near_vectors import near_duplicates, nearest_pivots, pivots_for, spread_pivots
 from cinestar.llm.nearest_vectors import nearest_vectors
 from cinestar.llm.url_filter import filter_urls, mark_listed, urls_of_copies
+from cinestar.llm.vectors import _lowest, sample_vectors
 
 SHAPE = "vec_id long, embedding array<float>, vector string"
 
@@ -77,6 +78,25 @@ def test_nearest_vectors_find_most_neighbours(spark):
     assert nearest_vectors(table.where("false"), table).count() == 0
 
 
+def test_searching_sends_no_lists_of_leaves_to_the_driver(spark):
+    table, _ = vectors(spark)
+    plan = nearest_vectors(table, table.where("vec_id % 20 = 0"))._jdf.queryExecution().executedPlan().toString().splitlines()
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    assert any("posexplode" in line for line in plan)
+    for i, line in enumerate(plan):
+        if "BroadcastExchange" in line:
+            below = next((j for j in range(i + 1, len(plan)) if depths[j] <= depths[i]), len(plan))
+            assert not any("posexplode" in x for x in plan[i:below])
+
+
+def test_sample_takes_the_lowest_hashes_of_few_rows(spark):
+    table = spark.range(50_000).select(F.array(F.col("id").cast("double"), F.lit(1.0)).alias("vector"))
+    ordered = table.select("vector", F.xxhash64("vector", F.lit("x")).alias("order"))
+    assert 300 <= _lowest(ordered, 300, 50_000).count() <= 1200
+    lowest = sorted(r["vector"] for r in ordered.orderBy("order").limit(300).collect())
+    assert sample_vectors(table, 300, "x").tolist() == lowest and len(sample_vectors(table, 60_000, "x")) == 50_000
+
+
 @pytest.mark.parametrize("keys_per_cascade", [300_000_000, 2000])
 def test_cascade_answers_exactly(spark, monkeypatch, keys_per_cascade):
     monkeypatch.setattr(url_filter, "KEYS_PER_CASCADE", keys_per_cascade)
