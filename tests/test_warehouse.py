@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from cinestar.operators import quality, reports
 from cinestar.plans import warehouse
+from cinestar.session import configure
 from tests.fixture_data import movies_df, ratings_df
 
 EXPECTED = {
@@ -62,6 +63,17 @@ def test_fact_window_reads_only_its_months(spark, tmp_path):
     assert movies == sorted(movies)
 
 
+def test_tasks_get_small_shares_of_tables(spark, tmp_path):
+    configure(spark)
+    spark.range(0, 8_000_000, 1, 4).write.parquet(str(tmp_path / "ids"))
+    size = sum(p.stat().st_size for p in tmp_path.glob("ids/*.parquet"))
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")  # so that only the size of a share counts
+    try:
+        assert spark.read.parquet(str(tmp_path / "ids")).rdd.getNumPartitions() >= size / 2**24 > 1
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def test_reports_read_no_python(spark, tmp_path):
     root = str(tmp_path / "wh")
     warehouse.refresh_warehouse(spark, movies_df(spark), ratings_df(spark), root)
