@@ -1,6 +1,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +64,20 @@ def test_fact_window_reads_only_its_months(spark, tmp_path):
     assert movies == sorted(movies)
 
 
+def test_filters_on_movies_take_little_space(spark, tmp_path):
+    root = str(tmp_path / "wh")
+    warehouse.refresh_warehouse(spark, movies_df(spark), ratings_df(spark), root)
+    sizes = [p.stat().st_size for p in tmp_path.glob("wh/snapshots/*/*/rating_month=*/*.parquet")]
+    assert sizes and max(sizes) < 100_000
+
+
+def test_tables_are_stored_with_zstd(spark, tmp_path):
+    root = str(tmp_path / "wh")
+    warehouse.refresh_warehouse(spark, movies_df(spark), ratings_df(spark), root)
+    written = list(tmp_path.glob("wh/snapshots/*/*/**/*.parquet"))
+    assert written and {pq.ParquetFile(p).metadata.row_group(0).column(0).compression for p in written if pq.ParquetFile(p).metadata.num_row_groups} == {"ZSTD"}
+
+
 def test_tasks_get_small_shares_of_tables(spark, tmp_path):
     configure(spark)
     spark.range(0, 8_000_000, 1, 4).write.parquet(str(tmp_path / "ids"))
