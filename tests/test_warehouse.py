@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cinestar import jobs
 from cinestar.operators import quality, reports
 from cinestar.plans import warehouse
 from cinestar.session import configure
@@ -97,3 +98,32 @@ def test_reports_read_no_python(spark, tmp_path):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert out.where(F.col("report") == reports.TOP_MOVIES).count() == 5
+
+
+def _reporting_writes(monkeypatch) -> list[tuple[bool, str]]:
+    """For each write of a reporting table from now on, whether its rows kept their layout, and its plan."""
+    writes, write = [], warehouse.write_month_layout
+
+    def recorded(df, path, **options):
+        if "reporting_master" in path:
+            writes.append((options.get("laid_out", False), df._jdf.queryExecution().executedPlan().toString()))
+        write(df, path, **options)
+
+    for module in (warehouse, jobs):
+        monkeypatch.setattr(module, "write_month_layout", recorded)
+    return writes
+
+
+def _rows(table) -> list[str]:
+    return sorted(map(str, table.drop("rating_id").collect()))
+
+
+def test_large_catalogs_join_without_moving_ratings(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "wh")
+    warehouse.refresh_warehouse(spark, movies_df(spark), ratings_df(spark), root)
+    before = _rows(warehouse.Warehouse(spark, root).table("reporting_master"))
+    monkeypatch.setattr(warehouse, "BROADCAST_CHARS", 150)
+    writes = _reporting_writes(monkeypatch)
+    assert dict(warehouse.refresh_warehouse(spark, movies_df(spark), ratings_df(spark), root).collect()) == EXPECTED
+    assert _rows(warehouse.Warehouse(spark, root).table("reporting_master")) == before
+    assert len(writes) > 1 and all(kept and "hashpartitioning" not in plan for kept, plan in writes)
