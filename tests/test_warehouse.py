@@ -127,3 +127,15 @@ def test_large_catalogs_join_without_moving_ratings(spark, tmp_path, monkeypatch
     assert dict(warehouse.refresh_warehouse(spark, movies_df(spark), ratings_df(spark), root).collect()) == EXPECTED
     assert _rows(warehouse.Warehouse(spark, root).table("reporting_master")) == before
     assert len(writes) > 1 and all(kept and "hashpartitioning" not in plan for kept, plan in writes)
+
+
+def test_reporting_table_keeps_the_layout_of_the_fact(spark, tmp_path, monkeypatch):
+    movies_df(spark).write.parquet(f"{tmp_path}/movies.parquet")
+    ratings_df(spark).write.parquet(f"{tmp_path}/ratings.parquet")
+    writes = _reporting_writes(monkeypatch)
+    master = jobs.reporting_master(spark, str(tmp_path))
+    assert master.count() == EXPECTED["reporting_master"]
+    assert writes and all(kept and "hashpartitioning" not in plan for kept, plan in writes)
+    fact = jobs.fact_ratings(spark, str(tmp_path))
+    same = ["rating_id", "user_id", "rating", "rating_time"]
+    assert master.select(same).exceptAll(fact.select(same)).isEmpty()
