@@ -139,3 +139,14 @@ def test_reporting_table_keeps_the_layout_of_the_fact(spark, tmp_path, monkeypat
     fact = jobs.fact_ratings(spark, str(tmp_path))
     same = ["rating_id", "user_id", "rating", "rating_time"]
     assert master.select(same).exceptAll(fact.select(same)).isEmpty()
+
+
+def test_tasks_read_at_most_four_megabytes(spark, tmp_path):
+    configure(spark)
+    spark.range(0, 4_000_000, 1, 1).select(F.rand(1)).write.parquet(str(tmp_path / "x"))
+    size = sum(p.stat().st_size for p in tmp_path.glob("x/*.parquet"))
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")  # so that only the size of a share counts
+    try:
+        assert spark.read.parquet(str(tmp_path / "x")).rdd.getNumPartitions() >= size / 2**22 > 4
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
