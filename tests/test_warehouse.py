@@ -141,6 +141,18 @@ def test_reporting_table_keeps_the_layout_of_the_fact(spark, tmp_path, monkeypat
     assert master.select(same).exceptAll(fact.select(same)).isEmpty()
 
 
+def test_ratings_of_one_movie_are_joined_by_several_tasks(spark):
+    configure(spark)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a catalog too large for every task
+    try:
+        ratings = spark.range(0, 4_000_000, 1, 8).select(F.when(F.col("id") % 1000 > 0, 7).otherwise(F.col("id") % 997).alias("movie_id"), F.rand(1).alias("x"))
+        joined = ratings.join(spark.range(1000).withColumnRenamed("id", "movie_id"), "movie_id").agg(F.sum("x"))
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_tasks_read_at_most_four_megabytes(spark, tmp_path):
     configure(spark)
     spark.range(0, 4_000_000, 1, 1).select(F.rand(1)).write.parquet(str(tmp_path / "x"))
