@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinestar import jobs
-from cinestar.operators import quality, reports
+from cinestar.operators import monthly, quality, reports
+from cinestar.operators.clean import clean_movies, clean_ratings
 from cinestar.plans import warehouse
 from cinestar.session import configure
 from tests.fixture_data import movies_df, ratings_df
@@ -141,6 +142,15 @@ def test_reporting_table_keeps_the_layout_of_the_fact(spark, tmp_path, monkeypat
     assert master.select(same).exceptAll(fact.select(same)).isEmpty()
 
 
+def test_month_calendar_counts_a_movie_once_without_copies_of_rows(spark):
+    twice = movies_df(spark).unionByName(movies_df(spark))  # every id comes twice
+    ratings = clean_ratings(ratings_df(spark))
+    months = monthly.report_month_calendar(ratings, clean_movies(twice), dt.date(2003, 1, 1), dt.date(2003, 4, 1))
+    assert "Expand" not in months._jdf.queryExecution().executedPlan().toString()
+    found = {r["month"].month: tuple(r)[1:] for r in months.collect()}
+    assert found == {1: (1, 1, 0), 2: (0, 0, 0), 3: (37, 6, 5), 4: (1, 1, 0)}
+
+
 def test_ratings_of_one_movie_are_joined_by_several_tasks(spark):
     configure(spark)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a catalog too large for every task
