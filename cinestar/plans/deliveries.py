@@ -17,6 +17,9 @@ from cinestar.sources.csv_fields import movie_rows, parse_rating_lines, rating_l
 #: Archives whose rows are part of a published warehouse.
 LEDGER = "loaded_archives"
 
+#: Additions that readers may have to put together.
+MOST_PARTS = 20
+
 
 def staged_archives(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Movie and rating rows of all archives, each with its ``delivery``; a malformed rating line raises."""
@@ -29,9 +32,9 @@ def staged_archives(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
 def add_deliveries(warehouse: Warehouse, archives: DataFrame) -> int:
     """Publish the warehouse with the rows of archives it lacks; return how many there were.
 
-    ``archives`` are known by their ``path``, so each is added once, however often this runs. All layers
-    are built again from the enlarged staging tables, under the same checks as a refresh; a failure
-    leaves the published warehouse as it was.
+    ``archives`` are known by their ``path``, so each is added once, however often this runs. Only the rows
+    that they add to each layer are written, under the same checks as a refresh; a failure leaves the
+    published warehouse as it was. After ``MOST_PARTS`` additions all layers are built again as one.
     """
     snapshot = warehouse.current()
     new = archives
@@ -41,9 +44,11 @@ def add_deliveries(warehouse: Warehouse, archives: DataFrame) -> int:
     count = names.count()
     if count or new is archives:  # without a ledger, the staging tables don't tell deliveries apart yet
         movies, ratings = staged_archives(new)
-        staging = [warehouse.table(f"staging_{t}").unionByName(more, allowMissingColumns=True) for t, more in (("movies", movies), ("ratings", ratings))]
-        ledger = names if new is archives else warehouse.table(LEDGER).select("path").union(names)
-        refresh_warehouse(warehouse.spark, *staging, warehouse.root, warehouse.built_from(), {LEDGER: ledger})
+        extend = len(warehouse.parts()) <= MOST_PARTS
+        if not extend:
+            movies, ratings = [warehouse.table(f"staging_{t}").unionByName(more) for t, more in (("movies", movies), ("ratings", ratings))]
+            names = warehouse.table(LEDGER).select("path").union(names)
+        refresh_warehouse(warehouse.spark, movies, ratings, warehouse.root, warehouse.built_from(), {LEDGER: names}, extend)
     return count
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cinestar import jobs
 from cinestar.operators import quality, reports
-from cinestar.plans import report_runs
+from cinestar.plans import deliveries, report_runs
 from cinestar.sources import archives, csv_fields, plain_csv
 from tests.fixture_data import APRIL_1, M, MOVIES, RATINGS, movies_df, ratings_df
 
@@ -81,6 +81,19 @@ def test_delivery_reruns_the_months_it_changes(spark, root):
     assert wh.current() == snapshot
 
 
+def test_many_deliveries_are_merged(spark, root, monkeypatch):
+    monkeypatch.setattr(deliveries, "MOST_PARTS", 1)
+    wh = jobs.published_warehouse(spark, root, f"{root}/out")
+    contents, parts = [], []
+    for user in (1, 2, 3):
+        contents.append(archive(ratings=f"u,m,r,t\n{user},1,3.0,{M}\n"))
+        write_archives(spark, root, contents)
+        assert deliveries.add_deliveries(wh, jobs.tables.source_archives(spark, root)) == 1
+        parts.append(len(wh.parts()))
+    assert parts == [2, 1, 2]
+    assert wh.fact().count() == 39 + 3 and wh.table(deliveries.LEDGER).count() == 3
+
+
 def test_no_archives_change_no_month(spark, root):
     write_archives(spark, root, [])
     assert jobs.delivery_report_refresh(spark, root, NOW).count() == 0

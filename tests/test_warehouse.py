@@ -51,6 +51,25 @@ def test_failed_check_replaces_nothing(spark, tmp_path):
     assert wh.current() == before
 
 
+def test_added_rows_give_the_same_tables_as_a_rebuild(spark, tmp_path):
+    more = movies_df(spark, [(6, "Late", "Horror"), (70, "New", None)])
+    rated = ratings_df(spark, [(1, 6, Decimal("4.0"), 1047729600), (77, 1, Decimal("9.0"), 1047729600), (78, 70, Decimal("1.0"), 1147729600)])
+    whole, grown = (warehouse.Warehouse(spark, str(tmp_path / name)) for name in ("whole", "grown"))
+    counts = warehouse.refresh_warehouse(spark, movies_df(spark).union(more), ratings_df(spark).union(rated), whole.root).collect()
+    warehouse.refresh_warehouse(spark, movies_df(spark), ratings_df(spark), grown.root)
+    assert warehouse.refresh_warehouse(spark, more, rated, grown.root, extend=True).collect() == counts
+    for table in warehouse.LAYERS:
+        assert _rows(grown.table(table)) == _rows(whole.table(table))
+    assert sorted(r.rating_id for r in grown.fact().collect()) == list(range(1, 42))
+    added = {t: spark.read.parquet(f"{grown.current()}/{t}").count() for t in warehouse.LAYERS}
+    assert added["clean_ratings"] == added["fact_ratings"] == 2 and added["dim_user"] == 1 and added["dim_date"] == 1
+
+    before = grown.current()
+    with pytest.raises(quality.KeyViolationError):  # its id is taken by an earlier movie
+        warehouse.refresh_warehouse(spark, movies_df(spark, [(1, "Again", None)]), rated, grown.root, extend=True)
+    assert grown.current() == before
+
+
 def test_fact_window_reads_only_its_months(spark, tmp_path):
     root = str(tmp_path / "wh")
     warehouse.refresh_warehouse(spark, movies_df(spark), ratings_df(spark), root)
