@@ -99,6 +99,17 @@ def test_tables_are_stored_with_zstd(spark, tmp_path):
     assert written and {pq.ParquetFile(p).metadata.row_group(0).column(0).compression for p in written if pq.ParquetFile(p).metadata.num_row_groups} == {"ZSTD"}
 
 
+def test_times_are_stored_in_eight_bytes(spark, tmp_path):
+    key = "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(key)
+    warehouse.refresh_warehouse(spark, movies_df(spark), ratings_df(spark), str(tmp_path / "wh"))
+    assert spark.conf.get(key) == before
+    for table in ("clean_ratings", "fact_ratings", "reporting_master"):
+        path = next(tmp_path.glob(f"wh/snapshots/*/{table}/*/*.parquet"))
+        columns = {c.name: c.physical_type for c in pq.ParquetFile(path).schema}
+        assert columns["rating_time"] == "INT64"
+
+
 def test_tasks_get_small_shares_of_tables(spark, tmp_path):
     configure(spark)
     spark.range(0, 8_000_000, 1, 4).write.parquet(str(tmp_path / "ids"))
