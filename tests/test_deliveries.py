@@ -120,6 +120,12 @@ def test_plain_files_equal_zipped_ones(spark, root, tmp_path):
         spark.conf.set(key, before)
 
 
+def test_plain_rating_lines_are_not_stored(spark, tmp_path):
+    (tmp_path / "r.csv").write_text(RATINGS_CSV)
+    found = plain_csv.ratings(spark, f"{tmp_path}/r.csv")
+    assert found.count() == 3 and [f.rsplit("/", 1)[-1] for f in found.inputFiles() if "parsed" in f or f.endswith("r.csv")] == ["r.csv"]
+
+
 def test_members_are_read_in_blocks():
     text = b"".join(b"%d,%s\n" % (i, b"x" * (i % 90)) for i in range(5000)) + b"no line end"
 
